@@ -140,6 +140,18 @@ def alpha_label(alpha: float) -> str:
     return f"{alpha:g}".replace(".", "")
 
 
+def _block_groups(alphas: Sequence[float]) -> dict[int, list[float]]:
+    """Groups alphas that can share one block length without overflowing a double."""
+    spans = {a: _ewm_span(a) for a in alphas}
+    common = max(spans.values())
+    groups: dict[int, list[float]] = {}
+    for a in alphas:
+        decay = 1.0 - a
+        fits = decay <= 0.0 or (common - 1) * -math.log10(decay) < 250.0
+        groups.setdefault(common if fits else spans[a], []).append(a)
+    return groups
+
+
 def ewm_features(df: DataFrame, keys: Sequence[str], time: str, target: str,
                  alphas: Sequence[float] = EWM_ALPHAS, lags: Sequence[int] = EWM_LAGS
                  ) -> DataFrame:
@@ -149,26 +161,60 @@ def ewm_features(df: DataFrame, keys: Sequence[str], time: str, target: str,
     ``x[t-i]`` with x the target L rows back and i counting rows, nulls
     included (adjusted weights, positions kept). It equals the same mean of
     the unlagged target taken L rows earlier, so one mean per alpha is
-    computed and then lagged. Weights below 1e-17 of the newest are dropped,
-    which bounds each mean to a fixed number of offset lags (at most ~60),
-    and the mean is held through nulls by a running last-non-null.
+    computed and then lagged; the mean is held through nulls by a running
+    last-non-null.
+
+    Each mean is a block recursion with linear-time frames only. The series
+    is cut into blocks of K rows, where K is the span after which a weight
+    falls below 1e-17. Inside a block a running sum of ``x * (1-a)^-offset``
+    rescaled by ``(1-a)^offset`` gives the block's own part; the previous
+    block's final part, decayed, is carried in with a running last. Older
+    blocks weigh less than 1e-17 and are dropped. No term exceeds about 1e17,
+    so nothing overflows whatever the series length or alpha.
     """
     w = series_window(keys, time)
-    span = max(_ewm_span(a) for a in alphas)
-    shifted = {f"_e_l{i}": (F.col(target) if i == 0 else F.lag(target, i).over(w))
-               for i in range(span)}
-    base = df.withColumns(shifted)
-    means = {}
-    for a in alphas:
-        decay = 1.0 - a
-        k = min(_ewm_span(a), span)
-        num = sum((F.coalesce(F.col(f"_e_l{i}"), F.lit(0.0)) * F.lit(decay ** i)
-                   for i in range(k)), F.lit(0.0))
-        den = sum((F.col(f"_e_l{i}").isNotNull().cast("double") * F.lit(decay ** i)
-                   for i in range(k)), F.lit(0.0))
-        means[f"_e_m_{alpha_label(a)}"] = F.when(F.col(target).isNotNull(), num / den)
-    base = base.withColumns(means)
     run = _running(w)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    x = F.col(target).cast("double")
+    base = df.withColumn("_e_pos", F.row_number().over(w) - 1)
+    groups = _block_groups(alphas)
+    for k in groups:
+        base = base.withColumn(f"_e_blk{k}", F.floor(F.col("_e_pos") / F.lit(k)))
+    parts = {}
+    for k, group in groups.items():
+        off = F.col("_e_pos") - F.col(f"_e_blk{k}") * F.lit(k)
+        block = Window.partitionBy(*keys, f"_e_blk{k}").orderBy(time).rowsBetween(
+            Window.unboundedPreceding, Window.currentRow)
+        for a in group:
+            decay = 1.0 - a
+            lab = alpha_label(a)
+            if decay <= 0.0:
+                parts[f"_e_n_{lab}"] = F.coalesce(x, F.lit(0.0))
+                parts[f"_e_d_{lab}"] = x.isNotNull().cast("double")
+                continue
+            grow = F.pow(F.lit(decay), -off)
+            parts[f"_e_n_{lab}"] = F.sum(F.coalesce(x, F.lit(0.0)) * grow).over(block) / grow
+            parts[f"_e_d_{lab}"] = F.sum(x.isNotNull().cast("double") * grow).over(block) / grow
+            parts[f"_e_end_{lab}"] = (off == k - 1)
+    base = base.withColumns(parts)
+    carried = {}
+    for k, group in groups.items():
+        off = F.col("_e_pos") - F.col(f"_e_blk{k}") * F.lit(k)
+        for a in group:
+            decay = 1.0 - a
+            lab = alpha_label(a)
+            if decay <= 0.0:
+                carried[f"_e_m_{lab}"] = F.when(x.isNotNull(), x)
+                continue
+            fade = F.pow(F.lit(decay), off + 1)
+            num = F.col(f"_e_n_{lab}") + fade * F.coalesce(F.last(
+                F.when(F.col(f"_e_end_{lab}"), F.col(f"_e_n_{lab}")), ignorenulls=True)
+                .over(before), F.lit(0.0))
+            den = F.col(f"_e_d_{lab}") + fade * F.coalesce(F.last(
+                F.when(F.col(f"_e_end_{lab}"), F.col(f"_e_d_{lab}")), ignorenulls=True)
+                .over(before), F.lit(0.0))
+            carried[f"_e_m_{lab}"] = F.when(x.isNotNull(), num / den)
+    base = base.withColumns(carried)
     base = base.withColumns({f"_e_h_{alpha_label(a)}":
                              F.last(f"_e_m_{alpha_label(a)}", ignorenulls=True).over(run)
                              for a in alphas})

@@ -145,3 +145,23 @@ def test_label_codes_are_dense_and_binary_ordered(spark):
     expected = sorted(set(keys), key=lambda s: s.encode("utf-8"))
     assert got == {k: i for i, k in enumerate(expected)}
     assert math.isclose(len(got), 7)
+
+
+def test_ewm_small_alpha_matches_adjusted_definition(spark):
+    import numpy as np
+    import pandas as pd
+    rng = np.random.default_rng(5)
+    values = rng.normal(50, 10, size=2500)
+    values[rng.random(2500) < 0.1] = np.nan
+    values[1000:1900] = np.nan  # a gap longer than one block
+    rows = [("k", dt.date(2015, 1, 1) + dt.timedelta(days=i),
+             None if np.isnan(v) else float(v)) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "key string, date date, y double")
+    alphas, lags = [0.05, 0.2, 0.99], [0, 3]
+    out = ewm_features(df, ["key"], "date", "y", alphas, lags).orderBy("date").toPandas()
+    for a in alphas:
+        for lag in lags:
+            exp = pd.Series(values).shift(lag).ewm(alpha=a, adjust=True, ignore_na=False).mean()
+            got = out[f"y_ewm_alpha_{str(a).replace('.', '')}_lag_{lag}"].astype(float)
+            assert np.array_equal(np.isnan(exp.to_numpy()), np.isnan(got.to_numpy()))
+            assert np.nanmax(np.abs(exp.to_numpy() - got.to_numpy())) < 1e-9
