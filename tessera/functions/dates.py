@@ -84,7 +84,7 @@ def calendar_features(df: DataFrame, time: str = "date", prefix: str = "") -> Da
 
     ``month``, ``day_of_month``, ``day_of_year``, ISO ``week_of_year``,
     ``day_of_week`` (Monday 0 to Sunday 6), ``year``, ``is_wknd`` (1 for
-    Friday, Saturday and Sunday: the source model counts Friday as weekend),
+    Friday, Saturday and Sunday: the demand model counts Friday as weekend),
     ``is_month_start`` and ``is_month_end`` (0/1 integers).
     """
     t = F.col(time)

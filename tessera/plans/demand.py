@@ -53,10 +53,13 @@ def calendar_panel(hist: DataFrame) -> DataFrame:
     return fill_calendar(hist, KEYS, TIME, TARGET)
 
 
-def model_panel(hist: DataFrame, fut: DataFrame) -> DataFrame:
-    """Gap-free history plus the future rows (target null), ordered within each series."""
-    filled = calendar_panel(hist).drop("filled")
-    return filled.unionByName(fut.select(TIME, *KEYS, F.lit(None).cast("double").alias(TARGET)))
+def model_panel(hist: DataFrame, fut: DataFrame, keep_id: bool = False) -> DataFrame:
+    """Gap-free history plus the future rows (target null), in one series partitioning.
+
+    With ``keep_id`` the future rows' ``id`` is kept (null on history rows).
+    """
+    extra = fut.select("id", TIME, *KEYS) if keep_id else fut.select(TIME, *KEYS)
+    return fill_calendar(hist, KEYS, TIME, TARGET, extra=extra).drop("filled")
 
 
 # ---------------------------------------------------------------- profiles
@@ -258,7 +261,7 @@ def naive_forecast_score_total(spark: SparkSession, data_dir: str) -> DataFrame:
                            with_actual_mean=True)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 
 _PCT = [0.10, 0.30, 0.50, 0.70, 0.80, 0.90, 0.95, 0.99]
 SALES_PERCENTILES_SQL = f"""

@@ -249,7 +249,7 @@ def previous_total_null_flag(spark: SparkSession, data_dir: str) -> DataFrame:
                               "prev_total_null")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 
 def _sql_day(col: str, layout: str) -> str:
     shape, fmt = {

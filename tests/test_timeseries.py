@@ -96,7 +96,7 @@ def test_granger_matches_lstsq(panel):
                 assert 0.0 <= r["f_p"] <= 1.0 and 0.0 <= r["chi2_p"] <= 1.0
 
 
-def _adf_reference(x):
+def _adf_direct(x):
     m = len(x)
     maxlag = adf_maxlag(m)
     dx = np.diff(x)
@@ -130,7 +130,7 @@ def test_adf_matches_direct_regression(spark):
     df = spark.createDataFrame(rows, "key string, date date, x double")
     got = {r["key"]: r for r in adf_test(df, ["key"], "date", "x").collect()}
     for key, s in (("walk", walk), ("noise", noise)):
-        stat, lag, nobs = _adf_reference(s)
+        stat, lag, nobs = _adf_direct(s)
         assert got[key]["used_lag"] == lag and got[key]["n_obs"] == nobs
         assert got[key]["adf_stat"] == pytest.approx(stat, rel=1e-6)
     assert got["noise"]["p_value"] < 0.01 < got["walk"]["p_value"]
