@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import parse_date
-from tessera.operators.columns import drop_all_null, fill_nulls, impute_mean, melt
+from tessera.operators.columns import fill_nulls, impute_mean, melt
 from tessera.operators.encoding import label_codes, standardize
+from tessera.operators.feeds import clean_feed
 from tessera.operators.joins import join_lookup
 from tessera.operators.profile import boxplot_stats, group_sum
-from tessera.operators.windows import forward_fill_by_day, previous_null_flag
+from tessera.operators.windows import previous_null_flag
 from tessera.session import fresh_path
 from tessera.sources.csv import scan_csv_typed, write_csv
 from tessera.sources.schemas import FEED_DATE_FORMATS
@@ -75,10 +76,9 @@ def clean_vaccination_feed(raw: DataFrame) -> DataFrame:
     reports one (``forward_fill_by_day``); values are never rebuilt from flows.
     Running the cleaning again on its output changes nothing.
     """
-    kept = drop_all_null(raw.select("date", KEY, *VACCINATION_MEASURES), VACCINATION_MEASURES)
-    parsed = kept.withColumn("date", parse_date("date", FEED_DATE_FORMATS["vaccinations"]))
-    carried = forward_fill_by_day(parsed, [KEY], "date", VACCINATION_TOTALS)
-    return fill_nulls(carried, 0, VACCINATION_MEASURES)
+    return clean_feed(raw, [KEY], "date", FEED_DATE_FORMATS["vaccinations"],
+                      VACCINATION_MEASURES, totals=VACCINATION_TOTALS).select(
+        "date", KEY, *VACCINATION_MEASURES)
 
 
 def clean_case_feed(raw: DataFrame) -> DataFrame:

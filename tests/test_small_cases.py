@@ -165,3 +165,21 @@ def test_ewm_small_alpha_matches_adjusted_definition(spark):
             got = out[f"y_ewm_alpha_{str(a).replace('.', '')}_lag_{lag}"].astype(float)
             assert np.array_equal(np.isnan(exp.to_numpy()), np.isnan(got.to_numpy()))
             assert np.nanmax(np.abs(exp.to_numpy() - got.to_numpy())) < 1e-9
+
+
+def test_clean_feed_and_build_panel(spark):
+    from tessera.operators.feeds import build_panel, clean_feed
+    # Made-up feed rows: an empty row, a bad day, a running total with gaps.
+    feed = spark.createDataFrame([
+        ("2021-01-01", "A", 1, 10), ("2021-01-02", "A", None, None), ("2021-01-03", "A", 2, None),
+        ("bad", "A", 5, 99), ("2021-01-04", "A", None, 30), ("2021-01-02", "B", 7, None)],
+        "date string, loc string, new int, total int")
+    cleaned = clean_feed(feed, ["loc"], "date", "yyyy-MM-dd", ["new", "total"], totals=["total"])
+    got = sorted((tuple(r) for r in cleaned.collect()), key=str)
+    assert got == sorted([(dt.date(2021, 1, 1), "A", 1, 10), (dt.date(2021, 1, 3), "A", 2, 10),
+                          (None, "A", 5, 99), (dt.date(2021, 1, 4), "A", 0, 30),
+                          (dt.date(2021, 1, 2), "B", 7, 0)], key=str)
+    other = spark.createDataFrame([(dt.date(2021, 1, 3), "A", 1.5), (dt.date(2021, 1, 2), "B", 2.5)],
+                                  "date date, loc string, x double")
+    panel = build_panel([cleaned, other], ["loc"], "date", "2021-01-03", "2021-01-31")
+    assert [tuple(r) for r in panel.collect()] == [(dt.date(2021, 1, 3), "A", 2, 10, 1.5)]
