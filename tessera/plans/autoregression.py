@@ -124,8 +124,7 @@ def var_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
               .agg(F.sqrt(F.avg(F.pow(F.col("forecast") - F.col("actual"), 2))).alias("rmse"),
                    F.avg("actual").alias("actual_mean"))
               .withColumn("status", F.lit("ok")))
-    shorts = short.crossJoin(F.broadcast(spark.createDataFrame([(v,) for v in PAIR],
-                                                               "variable string")))
+    shorts = short.select(KEY, F.explode(F.array(*[F.lit(v) for v in PAIR])).alias("variable"))
     shorts = shorts.select(KEY, "variable", F.lit(None).cast("double").alias("rmse"),
                            F.lit(None).cast("double").alias("actual_mean"),
                            F.lit("short").alias("status"))
