@@ -195,3 +195,31 @@ def test_degenerate_series_do_not_fail(spark):
     fits = var_fit(df, ["key"], "date", ["a", "b"], 1).collect()
     assert {r["key"] for r in fits} == {"zero", "dup", "tiny"}
     assert all(math.isfinite(r["coef"]) for r in fits)
+
+
+def test_backtest_job_matches_direct_computation(spark, smallest):
+    from tessera.plans import autoregression as A
+    pair = A.pair_series(spark, smallest).toPandas().sort_values(["location_key", "date"])
+    got = {(r["location_key"], r["variable"]): r for r in A.var_backtest(spark, smallest).collect()}
+    for key, g in pair.groupby("location_key"):
+        y = g[["a", "b"]].to_numpy(dtype=float)
+        if len(y) < A.BACKTEST_MIN_ROWS:
+            assert got[(key, "a")]["status"] == "short" and got[(key, "a")]["rmse"] is None
+            continue
+        train, held = y[:-10], y[-10:]
+        x, target = _lagmat(train, 5)
+        beta = np.linalg.lstsq(x, target, rcond=None)[0]
+        hist = list(train[-5:])
+        path = []
+        for _ in range(10):
+            z = np.concatenate([[1.0]] + [hist[-lag] for lag in range(1, 6)])
+            nxt = z @ beta
+            path.append(nxt)
+            hist.append(nxt)
+        path = np.array(path)
+        for v, name in enumerate("ab"):
+            rmse = math.sqrt(np.mean((path[:, v] - held[:, v]) ** 2))
+            row = got[(key, name)]
+            assert row["status"] == "ok"
+            assert row["rmse"] == pytest.approx(rmse, rel=1e-6, abs=1e-6)
+            assert row["actual_mean"] == pytest.approx(held[:, v].mean(), rel=1e-9)
