@@ -59,7 +59,8 @@ def matches(text: Column, pattern: str) -> Column:
     ``before`` is up to 24 characters in front. The text is cut at the matches
     in one pass, and positions are the lengths of the pieces added up.
     """
-    marked = F.regexp_replace(F.translate(text, "\x01", "\x02"), pattern, "\x01$0\x01")
+    safe = F.when(F.contains(text, F.lit("\x01")), F.translate(text, "\x01", "\x02")).otherwise(text)
+    marked = F.regexp_replace(safe, pattern, "\x01$0\x01")
     none = F.array().cast("array<struct<start:int,end:int,text:string,before:string>>")
     start = F.struct(F.lit(0).alias("at"), F.lit(False).alias("inside"), F.lit("").alias("before"),
                      none.alias("found"))
