@@ -282,28 +282,39 @@ class Codec:
     """
 
     def __init__(self, tokenizer_json: str, lexicon: Lexicon, view=lambda ids: ids,
-                 limit: int = 400_000):
+                 limit: int = 300_000):
         self.merger, self.lexicon, self.view, self.limit = Merger(tokenizer_json), lexicon, view, limit
         self.memo: dict[bytes, object] = {}
 
-    def encode(self, texts: list[bytes]) -> Iterator[list]:
-        """For each text, ``view`` of the ids of each of its words in order."""
+    def encode(self, texts: Iterable[bytes], at_once: int = 2_000_000) -> Iterator[list]:
+        """For each text, ``view`` of the ids of each of its words in order.
+
+        New words are looked up for about ``at_once`` bytes of text at a time.
+        """
+        group, size = [], 0
+        for text in texts:
+            group.append(text if b"<" in text else text.lower())  # special tokens keep their case
+            size += len(text)
+            if size >= at_once:
+                yield from self._encode_group(group)
+                group, size = [], 0
+        yield from self._encode_group(group)
+
+    def _encode_group(self, texts: list[bytes]) -> Iterator[list]:
         if len(self.memo) > self.limit:
             self.memo.clear()
         words = set()
         for text in texts:
-            words.update(self._fold(text).split())
+            words.update(text.split())
         new = list(words - self.memo.keys())
         found = self.lexicon.look_up(new)
         rest = [w for w, ids in zip(new, found) if ids is None]
         self.memo.update((w, self.view(ids)) for w, ids in zip(new, found) if ids is not None)
-        self.memo.update(zip(rest, map(self.view, self.merger.encode(rest))))
+        for k in range(0, len(rest), 20_000):
+            part = rest[k:k + 20_000]
+            self.memo.update(zip(part, map(self.view, self.merger.encode(part))))
         for text in texts:
-            yield [self.memo[w] for w in self._fold(text).split()]
-
-    def _fold(self, text: bytes) -> bytes:
-        """A-Z in lower case, as the vocabulary has it; special tokens keep their case."""
-        return text if b"<" in text else text.lower()
+            yield [self.memo[w] for w in text.split()]
 
 
 def frequent_words(docs: DataFrame, least_share: float = 5e-6, text_col: str = "text") -> DataFrame:
@@ -361,8 +372,8 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, least_share: float = 5e-6
     spec, name = _prepare(docs, tokenizer_file, least_share, text_col)
 
     def make():
-        codec = Codec(spec, Lexicon.open(SparkFiles.get(name)))
-        return lambda texts: (([i for ids in words for i in ids],) for words in codec.encode(texts))
+        codec = Codec(spec, Lexicon.open(SparkFiles.get(name)), lambda ids: np.array(ids, np.int32).tobytes())
+        return lambda texts: ((np.frombuffer(b"".join(words), np.int32),) for words in codec.encode(texts))
 
     return measure_texts(docs, make, "ids array<int>", [id_col], text_col)
 

@@ -77,7 +77,7 @@ class WordMemo:
     Any text that holds the start of a special token goes to the library whole.
     """
 
-    def __init__(self, tokenizer_file: str, limit: int = 1_000_000):
+    def __init__(self, tokenizer_file: str, limit: int = 600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         with open(tokenizer_file, encoding="utf-8") as file:
             self.tokenizer = Tokenizer.from_str(file.read())
