@@ -1,7 +1,7 @@
 """Joins: lookups, composite-key joins and forecast alignment.
 
-Dimension lookups are broadcast only after a bounded count has proved the
-dimension small; otherwise the planner (with adaptive execution) chooses.
+No side is marked for broadcast: the planner, with adaptive execution, goes by
+measured sizes.
 """
 
 from __future__ import annotations
@@ -12,28 +12,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rows a dimension may have and still be broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
 
-
-def is_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; scans at most max_rows + 1."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` with a broadcast hint when its row count is proved below the limit."""
-    return F.broadcast(df) if is_bounded(df, max_rows) else df
-
-
-def join_lookup(df: DataFrame, dim: DataFrame, key: str | Sequence[str],
-                max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def join_lookup(df: DataFrame, dim: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """Left outer equi-join that adds dimension attributes; no fact row is lost.
 
     With unique dimension keys no row is multiplied either.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    return df.join(broadcast_if_bounded(dim, max_broadcast_rows), keys, "left")
+    return df.join(dim, keys, "left")
 
 
 def join_on_date(frames: Sequence[DataFrame], time: str, how: str = "inner") -> DataFrame:

@@ -26,6 +26,12 @@ def pinv_psd(g: np.ndarray, rcond: float = GRAM_RCOND) -> np.ndarray:
     return (vecs * inv) @ vecs.T
 
 
+def null_directions(g: np.ndarray, rcond: float = GRAM_RCOND) -> np.ndarray:
+    """Columns that span what a positive semi-definite matrix maps to zero."""
+    vals, vecs = np.linalg.eigh((g + g.T) / 2.0)
+    return vecs[:, vals <= rcond * max(vals.max(initial=0.0), 0.0)]
+
+
 def ols_from_gram(g: np.ndarray, x_idx, y_idx):
     """Minimum-norm least squares from a Gram matrix.
 

@@ -162,10 +162,10 @@ def approx_quantiles(df: DataFrame, keys: Sequence[str], col: str, ps: Sequence[
                      accuracy: int = 10_000) -> DataFrame:
     """Per group, bounded-memory quantile sketches; each result is an observed value.
 
-    The rank error is at most ``1/accuracy`` of the group's count.
+    A group whose values are all null keeps its row, with nulls. The rank error is at most ``1/accuracy`` of the group's count.
     """
     arr = F.percentile_approx(_q(col).cast("double"), F.array(*[F.lit(p) for p in ps]), accuracy)
-    return df.where(_q(col).isNotNull()).groupBy(*keys).agg(arr.alias("_q")).select(
+    return df.groupBy(*keys).agg(arr.alias("_q")).select(
         *keys, *[F.col("_q")[i].alias(f"p{_pct_name(p)}") for i, p in enumerate(ps)])
 
 

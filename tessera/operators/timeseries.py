@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tessera.operators.gram import SeriesGram, lagged_gram, transform_gram
-from tessera.operators.linalg import (chi2_sf, f_sf, log_det, mackinnon_pvalue, norm_cdf,
+from tessera.operators.linalg import (null_directions, chi2_sf, f_sf, log_det, mackinnon_pvalue, norm_cdf,
                                       ols_from_gram, pinv_psd)
 from tessera.operators.windows import series_window
 
@@ -64,6 +64,7 @@ class VarFit:
                 row = 1 + (lag - 1) * k + v
                 self.a[lag - 1, :, v] = beta[row, :] * s / s[v]
         self.c = mu + s * beta[0, :] - sum(self.a[i] @ mu for i in range(p))
+        self._to_minimum_norm(null_directions(g[np.ix_(x_idx, x_idx)]), np.tile(mu, p), np.tile(s, p))
         self.resid_z = resid
         self.inv_z = inv
         self.beta_z = beta
@@ -71,6 +72,21 @@ class VarFit:
         self.mu = mu
         self.sum_z = g[0, x_idx]
 
+    def _to_minimum_norm(self, null: np.ndarray, mu: np.ndarray, s: np.ndarray) -> None:
+        """Of all solutions that fit equally well, the one of least norm in the measures' own units.
+
+        ``null`` holds the directions, in standardised regressors, that change
+        no fitted value; what the coefficients have of them is taken out.
+        """
+        if not null.shape[1]:
+            return
+        raw = np.concatenate([(null[0] - (mu / s) @ null[1:])[None], null[1:] / s[:, None]])
+        free, _ = np.linalg.qr(raw / np.linalg.norm(raw, axis=0))
+        theta = np.concatenate([self.c[None], self.a.transpose(0, 2, 1).reshape(-1, self.k)])
+        theta -= free @ (free.T @ theta)
+        self.c = theta[0]
+        self.a = theta[1:].reshape(self.p, self.k, self.k).transpose(0, 2, 1)
+
     @property
     def df_resid(self) -> float:
         return self.n - (self.k * self.p + 1)

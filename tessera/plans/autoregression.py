@@ -20,7 +20,7 @@ from tessera.operators.timeseries import (adf_test as adf, first_difference,
                                           var_summary as summarize_var)
 from tessera.operators.windows import series_window
 from tessera.plans import health as H
-from tessera.session import fresh_path
+from tessera.session import fresh_path, materialize
 from tessera.sources.csv import scan_csv_typed, write_csv
 
 KEY = H.KEY
@@ -54,6 +54,14 @@ def panel_series(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFr
         *[F.max(c).cast("double").alias(c) for c in H.YEAR_PANEL_MEASURES])
 
 
+def without_nulls(series: DataFrame) -> DataFrame:
+    """Running totals carry their last earlier value forward; every null that is left becomes 0."""
+    upto = series_window([KEY], "date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return series.select(KEY, "date", *[
+        F.coalesce(F.last(c, ignorenulls=True).over(upto) if c.startswith("cumulative_") else F.col(c),
+                   F.lit(0.0)).alias(c) for c in H.YEAR_PANEL_MEASURES])
+
+
 def adf_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """ADF unit-root test on the first differences of both series of every location."""
     pair = pair_series(spark, data_dir)
@@ -104,7 +112,7 @@ def _positions(df: DataFrame) -> DataFrame:
 
 
 def _backtest_parts(spark: SparkSession, data_dir: str):
-    pos = _positions(pair_series(spark, data_dir))
+    pos = materialize(_positions(pair_series(spark, data_dir)), "pair_series")
     ok = pos.where(F.col("_n") >= BACKTEST_MIN_ROWS)
     train = ok.where(F.col("_pos") <= F.col("_n") - BACKTEST_HOLDOUT).drop("_pos", "_n")
     held = (ok.where(F.col("_pos") > F.col("_n") - BACKTEST_HOLDOUT)
@@ -140,23 +148,38 @@ def backtest_actual_vs_forecast(spark: SparkSession, data_dir: str) -> DataFrame
             .select(KEY, "date", "variable", "actual", "forecast"))
 
 
-def forecast_panel_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_panel_holdout(series: DataFrame) -> DataFrame:
     """Per location: VAR(1) on the first 80% of the 21-measure panel, forecast over the rest."""
-    pos = _positions(panel_series(spark, data_dir)).withColumn(
+    pos = _positions(without_nulls(series)).withColumn(
         "_train", F.floor(F.col("_n") * F.lit(EXPORT_TRAIN_FRACTION)).cast("int"))
     train = (pos.where(F.col("_pos") <= F.col("_train"))
              .withColumn("_steps", F.col("_n") - F.col("_train")))
     held = (pos.where(F.col("_pos") > F.col("_train"))
             .select(KEY, (F.col("_pos") - F.col("_train")).cast("int").alias("step"), "date"))
     fc = forecast_var(train.drop("_pos", "_n", "_train"), [KEY], "date", H.YEAR_PANEL_MEASURES,
-                      1, "_steps", min_rows=3).drop("date")
+                      1, "_steps", min_rows=1).drop("date")
     return fc.join(held, [KEY, "step"], "inner").select(KEY, "step", "date", "variable",
                                                        "forecast")
 
 
 def var_forecast_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel holdout forecast written as headed CSV (long rows) and read back."""
-    fc = forecast_panel_holdout(spark, data_dir)
+    fc = forecast_panel_holdout(materialize(panel_series(spark, data_dir), "panel_series"))
     uri = fresh_path(spark, "var_forecast_csv")
     write_csv(fc, uri)
     return scan_csv_typed(spark, uri, fc.schema)
+
+
+def var_forecast_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RMSE of the panel holdout forecast per location and measure, beside the mean actual.
+
+    Only days on which the feeds report the measure are scored.
+    """
+    series = materialize(panel_series(spark, data_dir), "panel_series")
+    actual = series.unpivot([KEY, "date"], H.YEAR_PANEL_MEASURES, "variable", "actual")
+    scored = F.col("actual").isNotNull()
+    return (forecast_panel_holdout(series).join(actual, [KEY, "date", "variable"], "left")
+            .groupBy(KEY, "variable").agg(
+                F.count("actual").alias("n"),
+                F.sqrt(F.avg(F.when(scored, F.pow(F.col("forecast") - F.col("actual"), 2)))).alias("rmse"),
+                F.avg("actual").alias("actual_mean")))

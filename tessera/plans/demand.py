@@ -27,7 +27,7 @@ from tessera.operators.windows import (EWM_ALPHAS, EWM_LAGS, ROLLING_WINDOWS, SA
                                        alpha_label, difference, ewm_features, lag_features,
                                        rolling_mean_features, series_window)
 from tessera.session import work_root
-from tessera.sources.publish import publish, read_published
+from tessera.sources.publish import publish
 from tessera.sources.tables import read_table
 
 KEYS = ["store", "item"]
@@ -121,8 +121,7 @@ def demand_dedupe(spark: SparkSession, data_dir: str, publish_root: str | None =
     """
     root = (publish_root or f"{work_root(spark)}/tessera/published").rstrip("/")
     table = f"{root}/demand_history_dedup"
-    publish(history(spark, data_dir).dropDuplicates(), table)
-    return read_published(spark, table)
+    return spark.read.parquet(publish(history(spark, data_dir).dropDuplicates(), table))
 
 
 def demand_calendar_fill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -418,3 +418,27 @@ SELECT location_key, date,
   (lag(m) OVER (PARTITION BY location_key ORDER BY date)) IS NULL AS prev_total_null
 FROM day
 """
+
+
+def location_measure_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum, mean, median and deviation of new patients and new vaccinations per location."""
+    measures = ("new_hospitalized_patients", "new_persons_vaccinated")
+    return build_hospital_vaccination_panel(spark, data_dir).groupBy(KEY).agg(*[
+        column for m in measures for column in (
+            F.sum(m).cast("bigint").alias(f"{m}_sum"), F.avg(m).alias(f"{m}_mean"),
+            F.median(m).alias(f"{m}_median"), F.stddev_samp(m).alias(f"{m}_std"))])
+
+
+LOCATION_MEASURE_STATS_SQL = f"""
+WITH panel AS ({HOSPITAL_VACCINATION_PANEL_SQL})
+SELECT location_key,
+       sum(new_hospitalized_patients)::bigint AS new_hospitalized_patients_sum,
+       avg(new_hospitalized_patients) AS new_hospitalized_patients_mean,
+       median(new_hospitalized_patients) AS new_hospitalized_patients_median,
+       stddev_samp(new_hospitalized_patients) AS new_hospitalized_patients_std,
+       sum(new_persons_vaccinated)::bigint AS new_persons_vaccinated_sum,
+       avg(new_persons_vaccinated) AS new_persons_vaccinated_mean,
+       median(new_persons_vaccinated) AS new_persons_vaccinated_median,
+       stddev_samp(new_persons_vaccinated) AS new_persons_vaccinated_std
+FROM panel GROUP BY location_key
+"""

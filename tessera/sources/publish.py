@@ -22,6 +22,12 @@ def _fs(spark: SparkSession, uri: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
+def path_exists(spark: SparkSession, uri: str) -> bool:
+    """Whether a file or folder is there; storage errors are raised, not taken for absence."""
+    fs, path = _fs(spark, uri)
+    return fs.exists(path)
+
+
 def committed_versions(spark: SparkSession, table_uri: str) -> list[str]:
     """Committed version folders of a published table, oldest first."""
     fs, root = _fs(spark, table_uri)

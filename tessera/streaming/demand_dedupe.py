@@ -16,6 +16,7 @@ from pyspark.sql.types import (DateType, DoubleType, LongType, StringType, Struc
                                StructType)
 
 from tessera.session import fresh_path
+from tessera.sources.publish import path_exists
 from tessera.streaming.source import run_to_end, table_stream
 
 DEMAND_SCHEMA = StructType([StructField("date", DateType()), StructField("store", LongType()),
@@ -28,20 +29,27 @@ def _with_month(df: DataFrame) -> DataFrame:
 
 
 def existing_rows(spark: SparkSession, table_uri: str) -> DataFrame:
-    try:
-        stored = StructType(DEMAND_SCHEMA.fields + [StructField("month", StringType())])
-        return spark.read.schema(stored).parquet(table_uri)
-    except Exception:
+    """The rows stored so far; none if the table has not been written yet."""
+    if not path_exists(spark, table_uri):
         return _with_month(spark.createDataFrame([], DEMAND_SCHEMA))
+    stored = StructType(DEMAND_SCHEMA.fields + [StructField("month", StringType())])
+    return spark.read.schema(stored).parquet(table_uri)
+
+
+def rows_of_months(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored rows of the months that occur in ``batch``, read from those partitions alone."""
+    months = [r[0] for r in batch.select("month").distinct().collect()]
+    known = F.col("month").isin([m for m in months if m is not None])
+    return stored.where(known | F.col("month").isNull() if None in months else known)
 
 
 def new_distinct_rows(batch: DataFrame, table_uri: str) -> DataFrame:
     """Distinct rows of ``batch`` not yet in the table (null-safe comparison)."""
     spark = batch.sparkSession
     incoming = _with_month(batch.select(*COLUMNS).dropDuplicates())
-    present = existing_rows(spark, table_uri)
+    present = rows_of_months(existing_rows(spark, table_uri), incoming)
     cond = [incoming[c].eqNullSafe(present[c]) for c in COLUMNS] + [
-        incoming["month"] == present["month"]]
+        incoming["month"].eqNullSafe(present["month"])]
     return incoming.join(present, cond, "left_anti")
 
 

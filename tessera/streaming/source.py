@@ -7,16 +7,16 @@ from pyspark.sql.types import StructType
 
 
 def table_stream(spark: SparkSession, folder: str, pattern: str, schema: StructType,
-                 max_files_per_trigger: int = 1) -> DataFrame:
-    """A stream of the Parquet files in ``folder`` whose names match ``pattern``.
+                 max_files_per_trigger: int = 64) -> DataFrame:
+    """A stream of the tables in ``folder`` whose names start with ``pattern``.
 
+    A table may be one Parquet file or a folder of part files.
     New files dropped into the folder are picked up by later batches; each
     batch takes at most ``max_files_per_trigger`` files.
     """
     return (spark.readStream.schema(schema)
             .option("maxFilesPerTrigger", max_files_per_trigger)
-            .option("pathGlobFilter", pattern)
-            .parquet(folder))
+            .parquet(f"{folder.rstrip('/')}/{pattern}*"))
 
 
 def run_to_end(writer, checkpoint: str, timeout_s: float | None = None):

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.session import fresh_path
 from tessera.streaming.demand_dedupe import (DEMAND_SCHEMA, _with_month, existing_rows,
-                                             new_distinct_rows)
+                                             new_distinct_rows, rows_of_months)
 from tessera.streaming.source import run_to_end, table_stream
 
 
@@ -31,8 +31,9 @@ def update_totals(history_uri: str, totals_uri: str):
         new_distinct_rows(batch, history_uri).write.mode("append").partitionBy("month").parquet(
             history_uri)
         touched = _with_month(batch.select("store", "date").dropDuplicates())
-        history = existing_rows(spark, history_uri)
-        affected = history.join(touched, ["store", "date", "month"], "left_semi")
+        history = rows_of_months(existing_rows(spark, history_uri), touched)
+        same = [history[c].eqNullSafe(touched[c]) for c in ("store", "date", "month")]
+        affected = history.join(touched, same, "left_semi")
         (day_totals(affected).withColumn("batch_id", F.lit(batch_id).cast("long"))
          .write.mode("append").parquet(f"{totals_uri}/batch={batch_id:012d}"))
     return sink
