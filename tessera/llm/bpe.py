@@ -166,38 +166,57 @@ class Merger:
 
     def encode(self, words: list[bytes]) -> list[list[int]]:
         """The ids of each word, a run of bytes without ASCII white space; all merge together."""
-        pieces: list[str] = []
-        plan: list[list] = []  # per word: ids of special tokens and spans of pieces
-        for word in words:
-            text = word.decode("utf-8", "replace")
-            parts = self.split_special.split(text) if "<" in text else (text,)
-            steps = []
-            for k, part in enumerate(parts):
-                if k % 2:
-                    steps.append([self.special[part]])
-                elif part:
-                    start = len(pieces)
-                    pieces += self._split(part)
-                    steps.append((start, len(pieces)))
-            plan.append(steps)
+        texts = [w.decode("utf-8", "replace") for w in words]
+        special = {k: self.split_special.split(t) for k, t in enumerate(texts)
+                   if "<" in t and self.split_special.search(t)}
+        for k in special:
+            texts[k] = ""
+        pieces, ends = self._split(texts)
         ids = self._merge(pieces)
-        return [[i for step in steps for i in (step if isinstance(step, list) else
-                                               (i for piece in ids[step[0]:step[1]] for i in piece))]
-                for steps in plan]
+        out = [ids[a] if b - a == 1 else [i for piece in ids[a:b] for i in piece]
+               for a, b in zip([0, *ends], ends)]
+        if special:  # what stands between special tokens is encoded like words of its own
+            between = iter(self.encode([p.encode() for parts in special.values() for p in parts[::2]]))
+            for k, parts in special.items():
+                out[k] = [i for n, part in enumerate(parts)
+                          for i in ([self.special[part]] if n % 2 else next(between))]
+        return out
 
     def decode(self, ids: Iterable[int]) -> str:
         """The tokens of ``ids``, joined by a space."""
         return " ".join(self.tokens[i] for i in ids if i in self.tokens)
 
-    def _split(self, text: str) -> list[str]:
-        if text.isascii() and text.isprintable():
-            return ASCII_PIECES.findall(text.lower())
-        return [p for p, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(text))]
+    def _split(self, texts: list[str]) -> tuple[list[str], list[int]]:
+        """The pieces of all words, and where each word's pieces end."""
+        plain = [t.isascii() and t.isprintable() for t in texts]
+        others = iter(self._split_by_rules([t for t, p in zip(texts, plain) if not p]))
+        pieces: list[str] = []
+        ends = []
+        for text, is_plain in zip(texts, plain):
+            pieces += ASCII_PIECES.findall(text.lower()) if is_plain else next(others)
+            ends.append(len(pieces))
+        return pieces, ends
+
+    def _split_by_rules(self, texts: list[str]) -> list[list[str]]:
+        """Splits words by the file's own rules, all in one line unless a word turns out to hold a space."""
+        line = self.normalizer.normalize_str(" ".join(texts))
+        words = line.split(" ")
+        if len(words) != len(texts) or "" in words:
+            return [[p for p, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(t))]
+                    for t in texts]
+        out: list[list[str]] = [[] for _ in texts]
+        k, end = 0, len(words[0])
+        for piece, (start, _) in self.splitter.pre_tokenize_str(line):
+            while start > end:
+                k += 1
+                end += 1 + len(words[k])
+            out[k].append(piece)
+        return out
 
     def _merge(self, pieces: list[str], widest: int = 64) -> list[list[int]]:
         """The ids of each piece; pieces of similar length are merged side by side."""
         length = np.array([len(p) for p in pieces], np.int64)
-        out: list = [None] * len(pieces)
+        out: list = [[]] * len(pieces)
         low = 0
         for high in (8, 16, 32, widest):
             rows = np.flatnonzero((length > low) & (length <= high))
@@ -210,8 +229,10 @@ class Merger:
                 ids = np.where(inside, self.inner[letters], self.base - 1)
                 ends = (np.arange(len(rows)), length[rows] - 1)
                 ids[ends] = self.last[letters[ends]]
-                for k, row in zip(rows.tolist(), self._merge_rows(ids).tolist()):
-                    out[k] = [i for i in row if i != self.base - 1]
+                ids = self._merge_rows(ids)
+                left = (ids != self.base - 1).sum(axis=1)  # blanks gather at the end
+                for k, row, n in zip(rows.tolist(), ids.tolist(), left.tolist()):
+                    out[k] = row[:n]
         for k in np.flatnonzero(length > widest).tolist():
             out[k] = self._merge_long(pieces[k])
         return out
@@ -408,9 +429,11 @@ def round_trip(docs: DataFrame, tokenizer_file: str, least_share: float = 5e-6,
 
     def make():
         def view(ids):
-            return len(ids), " ".join(map(str, ids)).encode(), codec.merger.decode(ids).encode()
+            return len(ids), b" ".join([numbers[i] for i in ids]), b" ".join([tokens[i] for i in ids])
 
         codec = Codec(spec, Lexicon.open(SparkFiles.get(name)), view)
+        tokens = {i: t.encode() for i, t in codec.merger.tokens.items()}
+        numbers = {i: b"%d" % i for i in tokens}
 
         def digest(words):
             n, ids, decoded = zip(*words) if words else ((), (), ())
