@@ -7,12 +7,14 @@ typed DataFrame, one row per column where that reads best.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from tessera.operators.ranks import running_total_before
+
 DESCRIBE_PERCENTILES = (0.10, 0.30, 0.50, 0.70, 0.80, 0.90, 0.95, 0.99)
 QUANTILE_LEVELS = (0.0, 0.05, 0.25, 0.50, 0.75, 0.95, 0.99, 1.0)
 
@@ -90,13 +92,48 @@ def describe_percentiles(df: DataFrame, col: str, ps: Sequence[float] = DESCRIBE
     Percentiles are exact, interpolating linearly between closest ranks.
     """
     x = _q(col).cast("double")
-    pct = F.percentile(x, F.array(*[F.lit(p) for p in ps]))
-    base = df.agg(F.count(x).alias("n"), F.avg(x).alias("mean"),
-                  F.stddev_samp(x).alias("stddev"), F.min(x).alias("min_value"),
-                  pct.alias("_p"), F.max(x).alias("max_value"))
-    return base.select("n", "mean", "stddev", "min_value",
-                       *[F.col("_p")[i].alias(f"p{_pct_name(p)}") for i, p in enumerate(ps)],
-                       "max_value")
+    names = {f"p{_pct_name(p)}": p for p in ps}
+    found = exact_quantiles(df, [col], names).first()
+    return df.agg(F.count(x).alias("n"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("stddev"),
+                  F.min(x).alias("min_value"), *[F.any_value(F.lit(found[name]).cast("double")).alias(name)
+                                                 for name in names],
+                  F.max(x).alias("max_value"))
+
+
+def exact_quantiles(df: DataFrame, cols: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
+    """One row per column: ``column_name`` and its quantile at each of the named ``levels``.
+
+    Interpolates linearly between closest ranks; null for a column without
+    values. Values are counted first, and ranks come from running totals over
+    ranges of values, so no task holds all values of a column.
+    """
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), _q(c).cast("double").alias("value"))
+                      for c in cols])
+    counts = (df.select(F.explode(pairs).alias("v")).select("v.*").where(F.col("value").isNotNull())
+              .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")))
+    ranked = running_total_before(counts, ["column_name", "value"], F.col("n"), "before")
+    asked = (ranked.groupBy("column_name").agg(F.min("before").alias("start"), F.sum("n").alias("total"))
+             .withColumn("level", F.explode(F.array(*[
+                 F.struct(F.lit(name).alias("name"), F.lit(float(p)).alias("share"))
+                 for name, p in levels.items()])))
+             .select("column_name", "start", F.col("level.name").alias("level"),
+                     (F.col("level.share") * (F.col("total") - 1)).alias("at")))
+
+    def value_at(rank: Column) -> Column:
+        place = F.col("start") + rank
+        return F.max(F.when((F.col("before") <= place) & (place < F.col("before") + F.col("n")),
+                            F.col("value")))
+
+    lower, upper = F.floor("at"), F.ceil("at")
+    between = (ranked.join(F.broadcast(asked), "column_name")  # one row per column and level
+               .groupBy("column_name", "level", "at")
+               .agg(value_at(lower).alias("low"), value_at(upper).alias("high"))
+               .withColumn("quantile", F.when(F.col("low") == F.col("high"), F.col("low")).otherwise(
+                   (upper - F.col("at")) * F.col("low") + (F.col("at") - lower) * F.col("high"))))
+    wide = between.groupBy("column_name").agg(*[
+        F.max(F.when(F.col("level") == name, F.col("quantile"))).alias(name) for name in levels])
+    return df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string").join(
+        wide, "column_name", "left")
 
 
 def quantile_table(df: DataFrame, cols: Sequence[str] | None = None,
@@ -104,18 +141,18 @@ def quantile_table(df: DataFrame, cols: Sequence[str] | None = None,
                    accuracy: int = 10_000) -> DataFrame:
     """One row per numeric column with its quantiles ``q00 .. q100``.
 
-    Exact quantiles hold each column's distinct values in the final task;
-    ``approx=True`` uses bounded-memory sketches instead.
+    Exact by default; ``approx=True`` makes one pass with bounded-memory sketches.
     """
     cols = list(cols) if cols else numeric_columns(df)
+    names = {f"q{_pct_name(p)}": p for p in ps}
+    if not approx:
+        return exact_quantiles(df, cols, names)
     levels = F.array(*[F.lit(p) for p in ps])
-    aggs = [(F.percentile_approx(_q(c).cast("double"), levels, accuracy) if approx
-             else F.percentile(_q(c).cast("double"), levels)).alias(f"c{i}")
-            for i, c in enumerate(cols)]
-    wide = df.agg(*aggs).select(*[F.col(f"c{i}")[j].alias(f"c{i}__q{_pct_name(p, 2) if p < 1 else '100'}")
-                                  for i in range(len(cols)) for j, p in enumerate(ps)])
-    names = [f"q{_pct_name(p, 2) if p < 1 else '100'}" for p in ps]
-    return _long_rows(wide, {c: f"c{i}" for i, c in enumerate(cols)}, names)
+    wide = df.agg(*[F.percentile_approx(_q(c).cast("double"), levels, accuracy).alias(f"c{i}")
+                    for i, c in enumerate(cols)])
+    wide = wide.select(*[F.col(f"c{i}")[j].alias(f"c{i}__{name}")
+                         for i in range(len(cols)) for j, name in enumerate(names)])
+    return _long_rows(wide, {c: f"c{i}" for i, c in enumerate(cols)}, list(names))
 
 
 def value_range(df: DataFrame, col: str) -> DataFrame:
