@@ -1,14 +1,16 @@
 """Runs a plain function over every text of a table, inside Arrow batches.
 
-Texts travel as raw UTF-8 bytes, whole, a batch at a time; what a function
-keeps between rows (a word memo, a loaded model) lives in one task.
+Texts travel as raw UTF-8 bytes, whole, a few megabytes at a time; what a
+function keeps between rows (a word memo, a loaded model) lives in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -31,10 +33,20 @@ def measure_texts(docs: DataFrame, make: Callable[[], Callable[[list[bytes]], It
         measure = make()
         types = [to_arrow_type(f.dataType) for f in out.fields[len(keep):]]
         for batch in batches:
-            if batch.num_rows:
-                values = zip(*measure([t or b"" for t in batch.column(len(keep)).to_pylist()]))
+            for part in cut_by_size(batch, len(keep)):
+                values = zip(*measure([t or b"" for t in part.column(len(keep)).to_pylist()]))
                 yield pa.RecordBatch.from_arrays(
-                    [*batch.columns[:-1], *(pa.array(v, t) for v, t in zip(values, types))],
+                    [*part.columns[:-1], *(pa.array(v, t) for v, t in zip(values, types))],
                     names=out.fieldNames())
 
     return docs.select(*keep, F.col(text_col).cast("binary")).mapInArrow(run, out)
+
+
+def cut_by_size(batch: pa.RecordBatch, column: int, at_once: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+    """All rows in order, in slices of about ``at_once`` bytes of the binary ``column``; a longer value is whole."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    group = np.cumsum(sizes, dtype=np.int64) // at_once
+    starts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
+    for start, end in zip(starts, starts[1:]):
+        if end > start:
+            yield batch.slice(start, end - start)
