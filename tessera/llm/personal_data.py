@@ -4,7 +4,7 @@ Strict formats (e-mail, IP, card and phone numbers that pass their checks) are
 always spans. High-recall generators propose more, overlapping as they come:
 long codes, loosely written numbers and disguised addresses. Boosted trees score
 each proposal by its form and by what stands before it, and a threshold per
-kind, calibrated on held-out texts, selects the spans that are added.
+kind, calibrated on a held-out quarter of all texts, selects the spans that are added.
 
 The trees learn from the corpus itself: proposals that sit behind a word such as
 ``password=`` or confirm themselves (a known prefix, a valid check digit, an
@@ -44,11 +44,16 @@ PROPOSED = {
 FEATURES = ("secret", "number", "size", "digits", "capitals", "small", "signs", "variety", "hex",
             "assigned", "quoted", "announced")
 SPAN = "struct<start:int,kind:int,end:int>"
+#: Least score of a kind that no held-out text shows. A disguised address is one by its form alone.
+UNSEEN = {"secret": 0.5, "number": 0.5, "address": 0.0}
 
 
 @dataclass(frozen=True)
 class SpanModel:
-    """Boosted trees as (weight, nested tree) and the least score per kind of proposal."""
+    """Boosted trees as (weight, nested tree) and the least score per kind of proposal.
+
+    Without trees, what stands around a proposal or confirms it is its score: 1 or 0.
+    """
     trees: tuple[tuple[float, object], ...]
     least: dict[str, float]
 
@@ -138,37 +143,47 @@ def _described(kind: str, match: Column) -> Column:
 
 def fit_span_model(docs: DataFrame, max_documents: int = 20_000, precision: float = 0.95,
                    rounds: int = 10, depth: int = 3, id_col: str = "doc_id", text_col: str = "text"
-                   ) -> SpanModel | None:
-    """Learns from the proposals of about ``max_documents`` texts, chosen by a hash of their id.
+                   ) -> SpanModel:
+    """Learns from the proposals of at most about ``max_documents`` texts, chosen by a hash of their id.
 
-    A quarter of those texts calibrate: for each kind the threshold is the least
-    score above which ``precision`` of the proposals are right. Returns None, and
-    so adds nothing, where the texts teach only one class.
+    A quarter of all texts is never learned from and calibrates: for each kind the
+    threshold is the least score above which ``precision`` of the proposals are
+    right, and ``UNSEEN`` where that quarter has none. Where the texts teach only
+    one class there are no trees, and proposals that confirm themselves are added.
     """
     n = docs.count()
     draw = lambda salt: F.pmod(F.xxhash64(F.lit(salt), id_col), F.lit(1 << 20)) / (1 << 20)
-    rows = materialize(
-        docs.where(draw("learn") < max_documents / max(n, 1)).select(
-            (draw("hold") < 0.25).alias("held"), F.explode(proposals(F.col(text_col))).alias("p"))
-        .select("held", "p.*"), "span-proposals")
-    seen = {(r[0], r[1]): r[2] for r in rows.groupBy("held", "label").count().collect()}
-    if not all(seen.get((False, label)) for label in (0.0, 1.0)):
-        return None
-    learn = rows.where("NOT held").repartition(1).sortWithinPartitions("start", "end", *FEATURES)
+    held = draw("hold") < 0.25
+    proposed = lambda some: some.select(F.explode(proposals(F.col(text_col))).alias("p")).select("p.*")
+    rows = materialize(proposed(docs.where(~held & (draw("learn") < max_documents / max(n, 1)))), "span-proposals")
+    if rows.select("label").distinct().count() < 2:
+        return SpanModel((), dict.fromkeys(PROPOSED, 0.5))
+    learn = rows.repartition(1).sortWithinPartitions("start", "end", *FEATURES)
     model = GBTClassifier(maxIter=rounds, maxDepth=depth, seed=7).fit(learn.select(
         "label", array_to_vector(F.array(*FEATURES)).alias("features")).cache())
     trees = tuple((float(w), parse_tree(t.toDebugString)) for w, t in zip(model.treeWeights, model.trees))
-    score = chance(trees, F.col)
-    bins = rows.where("held").groupBy("kind", F.floor(score * 50).alias("bin")).agg(
+    bins = proposed(docs.where(held)).groupBy("kind", F.floor(chance(trees, F.col) * 50).alias("bin")).agg(
         F.count("*").alias("n"), F.sum("label").alias("right")).collect()
+    return SpanModel(trees, thresholds(bins, precision))
+
+
+def thresholds(bins: list[tuple[int, int, int, float]], precision: float) -> dict[str, float]:
+    """The least score per kind from rows of (kind number, score in fiftieths, proposals, right ones).
+
+    A kind that is precise over all its proposals has no lower limit; one that is
+    precise above no score is left out.
+    """
     least = {}
     for number, kind in enumerate(PROPOSED):
+        own = sorted((r for r in bins if r[0] == number), key=lambda r: -r[1])
+        if not own:
+            least[kind] = UNSEEN[kind]
         n, right = 0, 0.0
-        for _, b, count, good in sorted((r for r in bins if r[0] == number), key=lambda r: -r[1]):
+        for _, b, count, good in own:
             n, right = n + count, right + good
             if right >= precision * n:
-                least[kind] = b / 50
-    return SpanModel(trees, least)
+                least[kind] = 0.0 if b == own[-1][1] else b / 50
+    return least
 
 
 def parse_tree(description: str) -> object:
@@ -219,7 +234,7 @@ def find_personal_data(docs: DataFrame, model: SpanModel | None, id_col: str = "
         limit = least
         for kind, score in model.least.items():
             limit = F.when(p["kind"] == kinds.index(kind), score).otherwise(limit)
-        return chance(model.trees, lambda name: p[name]) >= limit
+        return (chance(model.trees, lambda name: p[name]) if model.trees else p["label"]) >= limit
 
     added = F.transform(F.filter(
         F.filter(proposals(F.col("_text")), lambda p: ~F.exists("strict", lambda s: (s["start"] < p["end"])
