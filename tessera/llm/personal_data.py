@@ -142,10 +142,13 @@ def _described(kind: str, match: Column) -> Column:
 
 
 def fit_span_model(docs: DataFrame, max_documents: int = 20_000, precision: float = 0.95,
-                   rounds: int = 10, depth: int = 3, id_col: str = "doc_id", text_col: str = "text"
-                   ) -> SpanModel:
+                   rounds: int = 10, depth: int = 3, id_col: str = "doc_id", text_col: str = "text",
+                   max_proposals: int = 500_000) -> SpanModel:
     """Learns from the proposals of at most about ``max_documents`` texts, chosen by a hash of their id.
 
+    Of these, at most about ``max_proposals`` are learned from, chosen by a hash of
+    id and position, as one task holds them all.
+
     A quarter of all texts is never learned from and calibrates: for each kind the
     threshold is the least score above which ``precision`` of the proposals are
     right, and ``UNSEEN`` where that quarter has none. Where the texts teach only
@@ -154,11 +157,14 @@ def fit_span_model(docs: DataFrame, max_documents: int = 20_000, precision: floa
     n = docs.count()
     draw = lambda salt: F.pmod(F.xxhash64(F.lit(salt), id_col), F.lit(1 << 20)) / (1 << 20)
     held = draw("hold") < 0.25
-    proposed = lambda some: some.select(F.explode(proposals(F.col(text_col))).alias("p")).select("p.*")
+    proposed = lambda some: some.select(id_col, F.explode(proposals(F.col(text_col))).alias("p")).select(
+        F.xxhash64(id_col, "p.start", "p.kind").alias("draw"), "p.*")
     rows = materialize(proposed(docs.where(~held & (draw("learn") < max_documents / max(n, 1)))), "span-proposals")
-    if rows.select("label").distinct().count() < 2:
+    seen = dict(rows.groupBy("label").count().collect())
+    if len(seen) < 2:
         return SpanModel((), dict.fromkeys(PROPOSED, 0.5))
-    learn = rows.repartition(1).sortWithinPartitions("start", "end", *FEATURES)
+    learn = learning_rows(rows, sum(seen.values()), max_proposals).repartition(1).sortWithinPartitions(
+        "start", "end", *FEATURES)
     model = GBTClassifier(maxIter=rounds, maxDepth=depth, seed=7).fit(learn.select(
         "label", array_to_vector(F.array(*FEATURES)).alias("features")).cache())
     trees = tuple((float(w), parse_tree(t.toDebugString)) for w, t in zip(model.treeWeights, model.trees))
@@ -167,6 +173,11 @@ def fit_span_model(docs: DataFrame, max_documents: int = 20_000, precision: floa
     return SpanModel(trees, thresholds(bins, precision))
 
 
+def learning_rows(rows: DataFrame, n: int, most: int) -> DataFrame:
+    """About ``most`` of ``n`` proposals, by their ``draw``; all of them if they are no more."""
+    return rows if n <= most else rows.where(F.pmod("draw", F.lit(1 << 20)) < most / n * (1 << 20))
+
+
 def thresholds(bins: list[tuple[int, int, int, float]], precision: float) -> dict[str, float]:
     """The least score per kind from rows of (kind number, score in fiftieths, proposals, right ones).
 
