@@ -51,32 +51,46 @@ def longest_rule(rules: Sequence[tuple[str, str, str]], host: Column, path: Colu
     return found
 
 
-def mine_url_rules(labelled: DataFrame, min_share: float = 0.002, min_rows: int = 20,
-                   min_confidence: float = 0.9, url_col: str = "url", label_col: str = "unwanted"
-                   ) -> DataFrame:
+def mine_url_rules(labelled: DataFrame, min_rows: int = 20, min_confidence: float = 0.9,
+                   url_col: str = "url", label_col: str = "unwanted") -> DataFrame:
     """(``key``, ``tokens``, ``confidence``): token combinations that mark unwanted URLs.
 
     ``label_col`` is boolean; rows with a null label or URL are ignored. A
-    combination must hold in ``min_share`` of the labelled URLs and in ``min_rows``,
-    together with the label, and at least ``min_confidence`` of the URLs with it
-    must be unwanted. ``key`` is its rarest token.
+    combination must hold in ``min_rows`` unwanted URLs, however many are labelled,
+    and at least ``min_confidence`` of the URLs with it must be unwanted. ``key``
+    is its rarest token.
+
+    Tokens in fewer unwanted URLs are in no such combination. One that only
+    unwanted URLs have is a rule by itself, which no longer one can better. Both
+    are left out of the search for combinations, which changes no verdict.
     """
     spark = labelled.sparkSession
     rows = materialize(labelled.where(F.col(label_col).isNotNull() & F.col(url_col).isNotNull()).select(
-        F.concat(url_tokens(F.col(url_col)), F.when(F.col(label_col), F.array(F.lit(_UNWANTED)))
-                 .otherwise(F.array().cast("array<string>"))).alias("items")), "url-items")
-    n, unwanted = rows.agg(F.count("*"), F.count_if(F.array_contains("items", _UNWANTED))).first()
-    if unwanted < min_rows:
-        return spark.createDataFrame([], "key string, tokens array<string>, confidence double")
-    model = FPGrowth(itemsCol="items", minSupport=max(min_share, min_rows / n),
-                     minConfidence=min_confidence).fit(rows)
+        F.monotonically_increasing_id().alias("row"), url_tokens(F.col(url_col)).alias("tokens"),
+        F.col(label_col).alias(_UNWANTED)), "url-tokens")
+    tokens = materialize(
+        rows.select(_UNWANTED, F.explode("tokens").alias("token")).groupBy("token")
+        .agg(F.count("*").alias("freq"), F.count_if(_UNWANTED).alias("bad"))
+        .where(F.col("bad") >= min_rows), "url-token-counts")
+    certain = tokens.where("bad = freq").select(
+        F.col("token").alias("key"), F.array("token").alias("tokens"), F.lit(1.0).alias("confidence"))
+    items = materialize(
+        rows.select("row", _UNWANTED, F.explode("tokens").alias("token"))
+        .join(tokens.where("bad < freq"), "token").groupBy("row", _UNWANTED)
+        .agg(F.collect_list("token").alias("tokens"))
+        .select(F.when(F.col(_UNWANTED), F.array_append("tokens", F.lit(_UNWANTED)))
+                .otherwise(F.col("tokens")).alias("items")), "url-items")
+    n = items.count()
+    if not n:
+        return materialize(certain, "url-rules")
+    # Half a row less, as the share is multiplied by the rows again and rounded up.
+    model = FPGrowth(itemsCol="items", minSupport=(min_rows - 0.5) / n, minConfidence=min_confidence).fit(items)
     mined = (model.associationRules.where(F.col("consequent") == F.array(F.lit(_UNWANTED)))
              .select(F.col("antecedent").alias("tokens"), "confidence"))
-    seen = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
     return materialize(
-        mined.withColumn("token", F.explode("tokens")).join(seen, "token")
+        mined.withColumn("token", F.explode("tokens")).join(tokens, "token")
         .groupBy("tokens", "confidence").agg(F.min_by("token", F.struct("freq", "token")).alias("key"))
-        .select("key", "tokens", "confidence"), "url-rules")
+        .select("key", "tokens", "confidence").union(certain), "url-rules")
 
 
 def unwanted_urls(urls: DataFrame, mined: DataFrame, url_col: str = "url") -> DataFrame:
