@@ -6,13 +6,15 @@ where they do not, the query's next best axes are probed too. Several such
 tables with rotations of their own collect candidates, which are ranked by the
 inner product of the original vectors in double precision.
 
-Unequal lengths are allowed for: one more coordinate lifts all vectors onto a
-common sphere, on which the nearest vector is the one of largest inner product.
+Unequal lengths are allowed for: vectors fall into bands by length, each at most
+twice as long at its top. One more coordinate lifts a band onto a sphere of its
+own, on which the nearest vector is the one of largest inner product.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +38,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, tables
     an id. Rows that share an id count as one candidate with its best score.
 
     ``probed_share`` of each table's cells are searched, more if that would give
-    fewer than about ``least_candidates``. All vectors are indexed. Of equal
+    fewer than about ``least_candidates`` of a band; smaller bands are searched
+    whole. Queries that find fewer than ``k`` go on to four times the cells, and
+    in the end to all. All vectors are indexed. Of equal
     vectors only the ``k + 1`` smallest ids can ever be returned, so only those
     are kept, before the shuffle. Cells are dealt into parts of ``part_rows``.
     """
@@ -44,19 +48,41 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, tables
     same = Window.partitionBy("vector").orderBy("id")
     index = materialize(usable.distinct().withColumn("n", F.row_number().over(same))
                         .where(F.col("n") <= k + 1).drop("n"), "vectors")
-    queries = _usable(vectors.where(is_query), id_col, vector_col).distinct()
-    n, longest, shortest, width = index.agg(
-        F.count("*"), F.max("norm"), F.min("norm"), F.first(F.size("vector"))).first()
-    if not n:
+    queries = materialize(_usable(vectors.where(is_query), id_col, vector_col).distinct(), "vector-queries")
+    longest, width = index.agg(F.max("norm"), F.first(F.size("vector"))).first()
+    if longest is None:
         return vectors.sparkSession.createDataFrame([], _result_type(vectors, id_col))
-    lift = longest if shortest < longest * (1 - 1e-6) else None
-    size = 1 << max(1, math.ceil(math.log2(width + (lift is not None))))
+    index = index.withColumn("band", F.floor(F.log2(longest / F.col("norm"))).cast("int"))
+    # One row per band: a few, as each halves the length.
+    bands = {r[0]: r[1:] for r in index.groupBy("band").agg(F.count("*"), F.max("norm"), F.min("norm")).collect()}
+    large = {band: row for band, row in sorted(bands.items()) if row[0] > least_candidates}
+    lifted = any(low < high * (1 - 1e-6) for _, high, low in large.values())
+    size = 1 << max(1, math.ceil(math.log2(width + lifted)))
     signs = np.random.default_rng(seed).choice([-1.0, 1.0], (tables, 3, size))
-    probes = min(2 * size, math.ceil(2 * size * max(probed_share, least_candidates / n)))
-
-    indexed = _in_cells(index, signs, lift, 1, False)
-    asked = _in_cells(queries, signs, lift, probes, True)
-    # One row per cell, at most tables * 2 * size, whatever the number of vectors.
+    indexed = _in_cells(index, signs, {band: row[1] for band, row in large.items()}, lifted)
+    kind = vectors.schema[id_col].dataType.simpleString()
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+    best = lambda found: (found.groupBy("query_id", "id").agg(F.max("score").alias("score"))
+                          .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k))
+    rounds, share = [], probed_share
+    while True:
+        probes = [min(2 * size, math.ceil(2 * size * max(share, least_candidates / n))) for n, _, _ in large.values()]
+        asked = _in_probed_cells(queries, signs, probes, len(large) < len(bands))
+        rounds.append(materialize(best(_search(indexed, asked, k, part_rows, kind)), "neighbours"))
+        if all(p == 2 * size for p in probes):
+            break
+        done = rounds[-1].where(F.col("rank") == k).select(F.col("query_id").alias("id"))
+        queries = queries.join(done, "id", "left_anti")
+        if queries.isEmpty():
+            break
+        share *= 4
+    found = rounds[0] if len(rounds) == 1 else best(reduce(DataFrame.union, rounds))
+    return found.select("query_id", "rank", F.col("id").alias(id_col), "score")
+
+
+def _search(indexed: DataFrame, asked: DataFrame, k: int, part_rows: int, kind: str) -> DataFrame:
+    """(``query_id``, ``id``, ``score``): the best of every cell for each query in it."""
+    # One row per cell, at most tables * 2 * size a band, whatever the number of vectors.
     parts = (indexed.groupBy("cell").agg(F.count("*").alias("vectors"))
              .join(asked.groupBy("cell").agg(F.count("*").alias("queries")), "cell")
              .select("cell", F.ceil(F.col("vectors") / part_rows).cast("int").alias("vector_parts"),
@@ -69,14 +95,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, tables
                 .withColumn(f"{other}_part", F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1)))
                 .select(*CELL, "id", "vector"))
 
-    kind = vectors.schema[id_col].dataType.simpleString()
-    found = (dealt(asked, "query", "vector").groupBy(*CELL)
-             .cogroup(dealt(indexed, "vector", "query").groupBy(*CELL))
-             .applyInArrow(lambda q, v: _rank_cell(q, v, k), f"query_id {kind}, id {kind}, score double"))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    return (found.groupBy("query_id", "id").agg(F.max("score").alias("score"))
-            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("query_id", "rank", F.col("id").alias(id_col), "score"))
+    return (dealt(asked, "query", "vector").groupBy(*CELL)
+            .cogroup(dealt(indexed, "vector", "query").groupBy(*CELL))
+            .applyInArrow(lambda q, v: _rank_cell(q, v, k), f"query_id {kind}, id {kind}, score double"))
 
 
 def _result_type(vectors: DataFrame, id_col: str) -> str:
@@ -94,35 +115,59 @@ def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return usable.where(F.size("vector") == (lengths[0] if lengths else 0))
 
 
-def _in_cells(rows: DataFrame, signs: np.ndarray, lift: float | None, probes: int, is_query: bool
-              ) -> DataFrame:
-    """One row per vector and table (and probe), with the cell's number."""
+def _in_cells(rows: DataFrame, signs: np.ndarray, tops: dict[int, float], lifted: bool) -> DataFrame:
+    """One row per vector and table with the cell's number; bands not in ``tops`` share cell -1."""
+    tables, _, size = signs.shape
+
+    def run(batches):
+        for batch in batches:
+            vectors, band = _matrix(batch.column(1)), batch.column(2).to_numpy()
+            small = np.flatnonzero(~np.isin(band, list(tops)))
+            yield _cell_rows(batch, small, np.full(len(small), -1))
+            for number, (own, top) in enumerate(tops.items()):
+                row = np.flatnonzero(band == own)
+                flat = np.zeros((len(row), size))
+                flat[:, :vectors.shape[1]] = vectors[row] / top
+                if lifted:
+                    flat[:, vectors.shape[1]] = np.sqrt(np.maximum(0, 1 - (flat ** 2).sum(axis=1)))
+                for table in range(tables if len(row) else 0):
+                    turned = _rotate(flat, signs[table])
+                    cell = np.concatenate([turned, -turned], axis=1).argmax(axis=1)
+                    yield _cell_rows(batch, row, (number * tables + table) * 2 * size + cell)
+
+    kind = rows.schema["id"].dataType.simpleString()
+    return rows.select("id", "vector", "band").mapInArrow(run, f"cell int, id {kind}, vector array<double>")
+
+
+def _in_probed_cells(rows: DataFrame, signs: np.ndarray, probes: list[int], small: bool) -> DataFrame:
+    """One row per query and probed cell: ``probes`` of each band and table, and cell -1 if ``small``."""
     tables, _, size = signs.shape
 
     def run(batches):
         for batch in batches:
             vectors = _matrix(batch.column(1))
-            norm = np.linalg.norm(vectors, axis=1)
+            every = np.arange(len(vectors))
+            if small:
+                yield _cell_rows(batch, every, np.full(len(every), -1))
             flat = np.zeros((len(vectors), size))
-            flat[:, :vectors.shape[1]] = vectors / (norm[:, None] if lift is None or is_query else lift)
-            if lift is not None and not is_query:
-                flat[:, vectors.shape[1]] = np.sqrt(np.maximum(0, 1 - (norm / lift) ** 2))
-            for table in range(tables):
+            flat[:, :vectors.shape[1]] = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+            for table in range(tables if probes else 0):
                 turned = _rotate(flat, signs[table])
                 signed = np.concatenate([turned, -turned], axis=1)
-                best = np.argpartition(-signed, min(probes, 2 * size - 1), axis=1)[:, :probes]
-                if probes == 1:
-                    best = signed.argmax(axis=1)[:, None]
-                row = np.repeat(np.arange(len(vectors)), best.shape[1])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array((table * 2 * size + best).ravel().astype(np.int32)),
-                     batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row))],
-                    names=["cell", "id", "vector"])
+                for number, n in enumerate(probes):
+                    best = np.argpartition(-signed, min(n, 2 * size - 1), axis=1)[:, :n]
+                    yield _cell_rows(batch, np.repeat(every, n), (number * tables + table) * 2 * size + best.ravel())
 
     kind = rows.schema["id"].dataType.simpleString()
     return rows.select("id", "vector").mapInArrow(run, f"cell int, id {kind}, vector array<double>")
 
 
+def _cell_rows(batch: pa.RecordBatch, row: np.ndarray, cell: np.ndarray) -> pa.RecordBatch:
+    row = pa.array(row, pa.int64())
+    return pa.RecordBatch.from_arrays([pa.array(cell.astype(np.int32)), batch.column(0).take(row),
+                                       batch.column(1).take(row)], names=["cell", "id", "vector"])
+
+
 def _rotate(x: np.ndarray, signs: np.ndarray) -> np.ndarray:
     """Three rounds of sign flips and a Hadamard transform, up to a common factor."""
     for flips in signs:
