@@ -53,7 +53,7 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most_epochs:
     ``copies`` is how often the mix takes the document. A document too large for
     what is left of a budget is passed over for later ones that fit, until less
     than ``tolerance`` of the target is open or nothing fits. Keys depend on the
-    seed and the id alone, so reruns agree; rows that share an id share a key.
+    seed and the id alone, so reruns agree; rows that share a key are taken or passed over together.
     One row per source goes through the driver.
     """
     sized = materialize(
@@ -61,6 +61,7 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most_epochs:
                       "size long, quality double", list(dict.fromkeys([id_col, source_col])), text_col)
         .withColumn("key", _exponential(seed, id_col) / F.col("quality"))
         .withColumn("bucket", F.floor(BUCKETS * (1 - F.exp(-F.col("key")))).cast("int")), "sizes")
+    sized = _with_group_size(sized, source_col)
     sizes = {r[0]: r[1] for r in sized.groupBy(source_col).agg(F.sum("size")).collect()}
     targets = target_sizes(sizes, weights, most_epochs)
     whole = {s: int(targets[s] / sizes[s] + 1e-9) if sizes[s] else 0 for s in sizes}
@@ -106,8 +107,19 @@ def _exponential(seed: int, id_col: str) -> Column:
     return -F.log((bits + 0.5) / float(1 << 53))
 
 
+def _with_group_size(sized: DataFrame, source_col: str) -> DataFrame:
+    """Adds ``together``, the size of all rows of the source with the same key."""
+    # Written, so that the join knows its size: with unique ids there are no such groups.
+    groups = materialize(
+        sized.groupBy(F.col(source_col).alias("_source"), F.col("key").alias("_key"))
+        .agg(F.count("*").alias("_n"), F.sum("size").alias("_total")).where("_n > 1"), "shared-keys")
+    same = sized[source_col].eqNullSafe(F.col("_source")) & (F.col("key") == F.col("_key"))
+    return (sized.join(groups, same, "left").withColumn("together", F.coalesce("_total", "size"))
+            .drop("_source", "_key", "_n", "_total"))
+
+
 def _is_taken() -> Column:
-    return F.exists("cuts", lambda c: (F.col("size") <= c["most"]) & (F.col("key") <= c["key"]))
+    return F.exists("cuts", lambda c: (F.col("together") <= c["most"]) & (F.col("key") <= c["key"]))
 
 
 def _per_source(sized: DataFrame, source_col: str, rows: list[tuple], fields: str) -> DataFrame:
@@ -120,12 +132,13 @@ def _per_source(sized: DataFrame, source_col: str, rows: list[tuple], fields: st
 def _fill(sized: DataFrame, source_col: str, budgets: dict, cuts: dict) -> dict:
     """Per source the last key, in key order, up to which documents not yet taken fit the budget.
 
-    Returns the key and the size taken with it; only documents no larger than
-    the budget take part, so at least the first of them fits.
+    Returns the key and the size taken with it; only documents that are,
+    with all that share their key, no larger than the budget take part, so at
+    least the first of them fits.
     """
     rows = _per_source(sized, source_col, [(s, float(b), cuts[s]) for s, b in budgets.items()],
                        "budget double, cuts array<struct<most:double,key:double>>")
-    rows = rows.where((F.col("size") <= F.col("budget")) & (F.col("size") > 0) & ~_is_taken())
+    rows = rows.where((F.col("together") <= F.col("budget")) & (F.col("size") > 0) & ~_is_taken())
     by_source = Window.partitionBy(source_col).orderBy("bucket")
     buckets = (rows.groupBy(source_col, "bucket").agg(
         F.sum("size").alias("total"), F.max("key").alias("last"), F.first("budget").alias("budget"))

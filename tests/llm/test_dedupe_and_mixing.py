@@ -116,6 +116,15 @@ def test_mix_comes_near_its_targets_and_repeats(spark):
     assert Counter(r.doc_id for r in mixed.collect()) == Counter({r[0]: r[5] for r in plan if r[5]})
 
 
+def test_large_groups_of_one_id_are_passed_over(spark):
+    rows = [(g, "a b c d e", "big") for g in range(20) for _ in range(200)]
+    rows += [(k, "a b c d e", "big") for k in range(1000, 3000)] + [(5000, "a b c d e", "small")] * 10
+    plan = mixing.plan_mix(spark.createDataFrame(rows, "doc_id long, text string, source string"), weights=(1, 9), most_epochs=600)
+    taken = sum(r.size * r.copies for r in plan.where("source = 'big'").collect())
+    target = plan.where("source = 'big'").first().target
+    assert 0.98 * target <= taken <= target
+
+
 def test_rules_separate_held_out_texts(spark):
     rng = np.random.default_rng(2)
     good = [" ".join(rng.choice([f"word{k}" for k in range(300)], 80)) for _ in range(150)]
