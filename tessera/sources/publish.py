@@ -12,8 +12,13 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tessera.session import work_root
 
 
 def _fs(spark: SparkSession, uri: str):
@@ -56,3 +61,24 @@ def read_published(spark: SparkSession, table_uri: str, fmt: str = "parquet") ->
     if not versions:
         raise FileNotFoundError(f"no committed version under {table_uri}")
     return spark.read.format(fmt).load(versions[-1])
+
+
+def fingerprint(*tables: DataFrame) -> str:
+    """A checksum of the tables' rows, whatever their order."""
+    parts = []
+    for table in tables:
+        row = F.xxhash64(*table.columns)
+        parts.append((table.dtypes, *table.agg(F.count("*"), F.bit_xor(row), F.sum(F.shiftright(row, 32))).first()))
+    return sha256(repr(parts).encode()).hexdigest()[:32]
+
+
+def published_once(spark: SparkSession, name: str, inputs: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """The table that ``make`` returns, made once for all jobs of this application that ask with the same ``inputs``.
+
+    ``inputs`` is any text that stands for everything the table depends on.
+    """
+    key = sha256(f"{spark.sparkContext.applicationId} {inputs}".encode()).hexdigest()[:32]
+    uri = f"{work_root(spark)}/tessera/{name}-{key}"
+    if not committed_versions(spark, uri):
+        publish(make(), uri)
+    return read_published(spark, uri)
