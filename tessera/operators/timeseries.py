@@ -501,6 +501,38 @@ def johansen_eigenvalues(df: DataFrame, keys: Sequence[str], time: str, cols: Se
     return _apply(lagged_gram(df, keys, time, cols, 2), keys, fn, schema)
 
 
+def johansen_without_constant(df: DataFrame, keys: Sequence[str], time: str, cols: Sequence[str],
+                              min_rows: int = 14) -> DataFrame:
+    """Johansen eigenvalues with one lagged difference and no deterministic term, per series.
+
+    Rows t = 3..N: dy[t] and y[t-1] are regressed, as they are, on dy[t-1]. The
+    eigenvalues of inv(S11) S10 inv(S00) S01 are the squared cosines between the
+    spaces that the two residuals span, which keeps them within 0 and 1 however
+    different the measures' sizes are. Fewer than ``min_rows`` rows give one row
+    of rank 0 with status 'short'. ``cols`` must have no nulls. A series is
+    solved in one task, so it should be of bounded length, such as days.
+    """
+    out = [*keys, "rank", "eigenvalue", "status"]
+
+    def basis(x: np.ndarray) -> np.ndarray:
+        size = np.linalg.norm(x, axis=0)
+        return np.linalg.qr(x / np.where(size > 0, size, 1))[0]
+
+    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
+        kv = _key_values(pdf, keys)
+        if len(pdf) < min_rows:
+            return _frame([(*kv, 0, None, "short")], out)
+        y = pdf.sort_values(time)[list(cols)].to_numpy(float)
+        change = np.diff(y, axis=0)
+        past = basis(change[:-1])
+        rest = [x - past @ (past.T @ x) for x in (change[1:], y[1:-1])]
+        cosines = np.linalg.svd(basis(rest[0]).T @ basis(rest[1]), compute_uv=False)
+        return _frame([(*kv, r, float(min(c, 1.0) ** 2), "ok") for r, c in enumerate(cosines, 1)], out)
+
+    schema = f"{_key_schema(df, keys)}, rank int, eigenvalue double, status string"
+    return df.select(*keys, time, *cols).groupBy(*keys).applyInPandas(fn, schema)
+
+
 def first_difference(df: DataFrame, keys: Sequence[str], time: str, cols: Sequence[str]
                      ) -> DataFrame:
     """The differenced series (first row of each series dropped)."""

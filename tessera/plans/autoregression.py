@@ -11,14 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.noise import uniform_jitter
+from tessera.operators.columns import fill_nulls, filter_date_range
 from tessera.operators.timeseries import (adf_test as adf, first_difference,
                                           granger_test as granger,
                                           johansen_eigenvalues as johansen,
+                                          johansen_without_constant,
                                           var_fit as fit_var, var_fit_stationary as fit_stable,
                                           var_forecast as forecast_var,
                                           var_select_order as select_order,
                                           var_summary as summarize_var)
-from tessera.operators.windows import series_window
+from tessera.operators.windows import forward_fill, series_window
 from tessera.plans import health as H
 from tessera.session import fresh_path, materialize
 from tessera.sources.csv import scan_csv_typed, write_csv
@@ -80,6 +83,19 @@ def johansen_eigenvalues(spark: SparkSession, data_dir: str) -> DataFrame:
     return johansen(pair_series(spark, data_dir), [KEY], "date", PAIR)
 
 
+def hospital_cointegration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Johansen eigenvalues of six hospital measures per location in 2021, without a deterministic term.
+
+    A tiny repeatable jitter gives constant measures an answer too.
+    """
+    measures = [c for c in H.HOSPITAL_MEASURES if c != "current_hospitalized_patients"]
+    days = filter_date_range(H.clean_hospitalizations(spark, data_dir), "date", f"{YEAR}-01-01", f"{YEAR}-12-31")
+    series = days.groupBy(KEY, "date").agg(*[F.max(c).cast("double").alias(c) for c in measures])
+    series = forward_fill(series, [KEY], "date", [c for c in measures if c.startswith("cumulative")])
+    series = uniform_jitter(fill_nulls(series, 0, measures), [KEY, "date"], measures, 1e-5)
+    return johansen_without_constant(series, [KEY], "date", measures)
+
+
 def var_select_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Information criteria of VAR orders 0 to 20 on the differenced pair, per location."""
     diffs = first_difference(pair_series(spark, data_dir), [KEY], "date", PAIR)

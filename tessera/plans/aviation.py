@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.dates import month_year_to_date, parse_date
+from tessera.functions.dates import month_name_to_date, month_year_to_date, parse_date
+from tessera.operators.columns import cast_columns, rename_columns
 from tessera.operators.profile import describe
+from tessera.operators.sets import union_positional
+from tessera.sources.csv import scan_csv_strings
 from tessera.sources.tables import read_table
 
 # Day-text layouts of the departures series, tried in this order.
@@ -21,6 +27,18 @@ def aviation_monthly_dates(spark: SparkSession, data_dir: str) -> DataFrame:
                      "INTERNATIONAL", "TOTAL")
 
 
+def import_monthly_files(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
+    """Monthly passengers from CSV deliveries whose headers differ, as one dated series.
+
+    The files are stacked by position. Months are named, with two or four digits
+    for the year; an empty month gives a null date, an empty count a null.
+    """
+    stacked = reduce(union_positional, [scan_csv_strings(spark, uri) for uri in uris])
+    named = rename_columns(stacked, ["Date", "DOMESTIC", "INTERNATIONAL", "TOTAL"])
+    return cast_columns(named.withColumn("Date", month_name_to_date("Date")),
+                        {c: "bigint" for c in ("DOMESTIC", "INTERNATIONAL", "TOTAL")})
+
+
 def departures_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily departures with mixed-layout day text brought to one date type."""
     df = read_table(spark, data_dir, "aviation_departures")

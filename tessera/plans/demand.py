@@ -19,14 +19,16 @@ from tessera.operators.encoding import one_hot
 from tessera.operators.metrics import forecast_scores
 from tessera.operators.profile import (approx_quantiles, describe_percentiles, group_distinct_counts,
                                        group_stats, monthly_stats, quantile_table)
+from tessera.operators.ranks import running_total_before
 from tessera.operators.sets import union_by_name
-from tessera.operators.splits import (series_tail as tail_rows, split_by_date as date_split,
-                                      split_by_label as label_split, split_fraction as frac_split,
-                                      split_last_n as last_n_split)
+from tessera.operators.splits import (series_tail as tail_rows, sort_panel,
+                                      split_by_date as date_split, split_by_label as label_split,
+                                      split_fraction as frac_split, split_last_n as last_n_split)
 from tessera.operators.windows import (EWM_ALPHAS, EWM_LAGS, ROLLING_WINDOWS, SALES_LAGS,
                                        alpha_label, difference, ewm_features, lag_features,
                                        rolling_mean_features, series_window)
-from tessera.session import work_root
+from tessera.session import fresh_path, work_root
+from tessera.sources.csv import scan_csv_typed, write_csv
 from tessera.sources.publish import publish
 from tessera.sources.tables import read_table
 
@@ -62,6 +64,22 @@ def model_panel(hist: DataFrame, fut: DataFrame, keep_id: bool = False) -> DataF
     return fill_calendar(hist, KEYS, TIME, TARGET, extra=extra).drop("filled")
 
 
+def ordered_demand_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History and future rows in one global order of store, item and day, numbered from 1, as CSV files.
+
+    The files, read in name order, follow ``position``. Where a day is in both
+    tables, history comes first, then the smaller id.
+    """
+    panel = model_panel(history(spark, data_dir), future(spark, data_dir), keep_id=True).select(
+        "id", *KEYS, TIME, TARGET)
+    ranked = running_total_before(panel.withColumn("_future", F.col("id").isNotNull()),
+                                  [*KEYS, TIME, "_future", "id"], F.lit(1), "position")
+    ranked = ranked.withColumn("position", F.col("position") + 1).select("position", *panel.columns)
+    uri = fresh_path(spark, "ordered_demand_csv")
+    write_csv(sort_panel(ranked, [], "position"), uri)
+    return scan_csv_typed(spark, uri, ranked.schema)
+
+
 # ---------------------------------------------------------------- profiles
 
 def sales_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -345,6 +363,12 @@ FROM {_PANEL_SQL}
 WINDOW w AS (PARTITION BY store, item ORDER BY date)
 """
 
+ORDERED_DEMAND_EXPORT_SQL = f"""
+SELECT row_number() OVER (ORDER BY store, item, date, id NULLS FIRST) AS position, id, store, item, date, sales FROM (
+  SELECT NULL::BIGINT AS id, store, item, date, sales FROM ({DEMAND_CALENDAR_FILL_SQL})
+  UNION ALL SELECT id, store, item, date, NULL FROM demand_future)
+"""
+
 SALES_DIFFERENCE_SQL = f"""
 SELECT store, item, date, sales_diff FROM (
   SELECT store, item, date, sales - lag(sales) OVER w AS sales_diff,

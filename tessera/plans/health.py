@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import parse_date
-from tessera.operators.columns import fill_nulls, impute_mean, melt
+from tessera.operators.columns import (cast_columns, drop_columns_matching, fill_nulls, impute_mean, melt,
+                                       sanitize_column_names)
 from tessera.operators.encoding import label_codes, standardize
 from tessera.operators.feeds import clean_feed
 from tessera.operators.joins import join_lookup
 from tessera.operators.profile import boxplot_stats, group_sum
 from tessera.operators.windows import previous_null_flag
 from tessera.session import fresh_path
-from tessera.sources.csv import scan_csv_typed, write_csv
+from tessera.sources.csv import scan_csv_dates, scan_csv_typed, write_csv
 from tessera.sources.schemas import FEED_DATE_FORMATS
 from tessera.sources.tables import read_feed, read_table
 
@@ -131,6 +132,23 @@ def hospital_vaccination_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_panel(panel, fresh_path(spark, "hospital_vaccination_panel"))
 
 
+#: Measures of the exported panel that the boosted-tree job does without.
+IMPORT_DROPPED = ("cumulative_hospitalized_patients", "new_intensive_care_patients",
+                  "cumulative_intensive_care_patients")
+
+
+def import_panel_csv(spark: SparkSession, uri: str) -> DataFrame:
+    """A panel that a notebook exported as CSV, as the boosted-tree job receives it.
+
+    Types come from the file. Columns without a name (a notebook's row numbers)
+    and measures that the job does not use are dropped, names keep only letters,
+    digits and ``_``, and every measure becomes a whole number.
+    """
+    panel = sanitize_column_names(drop_columns_matching(scan_csv_dates(spark, uri, {"Date": "yyyy-MM-dd"}), "unnamed"))
+    panel = panel.drop(*IMPORT_DROPPED)
+    return cast_columns(panel, {c: "string" if c == KEY else "bigint" for c in panel.columns if c != "Date"})
+
+
 def location_panel(spark: SparkSession, data_dir: str, location: str | None = None,
                    year: int | None = None) -> DataFrame:
     """Three cleaned feeds joined on (day, location), optionally for one location and year.
