@@ -109,7 +109,14 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], levels: Mapping[str, flo
     """
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), _q(c).cast("double").alias("value"))
                       for c in cols])
-    counts = (df.select(F.explode(pairs).alias("v")).select("v.*").where(F.col("value").isNotNull())
+    wide = long_quantiles(df.select(F.explode(pairs).alias("v")).select("v.*"), levels)
+    return df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string").join(
+        wide, "column_name", "left")
+
+
+def long_quantiles(long: DataFrame, levels: Mapping[str, float]) -> DataFrame:
+    """``exact_quantiles`` of rows (``column_name``, ``value``), for the columns that have values."""
+    counts = (long.where(F.col("value").isNotNull())
               .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")))
     ranked = running_total_before(counts, ["column_name", "value"], F.col("n"), "before")
     asked = (ranked.groupBy("column_name").agg(F.min("before").alias("start"), F.sum("n").alias("total"))
@@ -130,10 +137,8 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], levels: Mapping[str, flo
                .agg(value_at(lower).alias("low"), value_at(upper).alias("high"))
                .withColumn("quantile", F.when(F.col("low") == F.col("high"), F.col("low")).otherwise(
                    (upper - F.col("at")) * F.col("low") + (F.col("at") - lower) * F.col("high"))))
-    wide = between.groupBy("column_name").agg(*[
+    return between.groupBy("column_name").agg(*[
         F.max(F.when(F.col("level") == name, F.col("quantile"))).alias(name) for name in levels])
-    return df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string").join(
-        wide, "column_name", "left")
 
 
 def quantile_table(df: DataFrame, cols: Sequence[str] | None = None,
@@ -211,16 +216,14 @@ def boxplot_stats(long: DataFrame, variable: str = "variable", value: str = "val
     """Box-plot numbers per variable of a long table.
 
     Quartiles interpolate linearly; whiskers are the furthest values inside
-    1.5 IQR of the box; ``n_outliers`` counts values outside the fences. Two
-    aggregations: the quartiles, then the fenced extremes. The quartile table
-    has one row per variable, a bound set by the schema, so it is broadcast.
+    1.5 IQR of the box; ``n_outliers`` counts values outside the fences. First
+    come the quartiles, ranked over ranges of values, then the fenced extremes. The
+    quartile table has one row per variable, a bound set by the schema, so it is broadcast.
     """
     x = _q(value).cast("double")
     vals = long.select(_q(variable).alias("variable"), x.alias("v")).where(F.col("v").isNotNull())
-    quart = vals.groupBy("variable").agg(
-        F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q")).select(
-        "variable", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-        F.col("_q")[2].alias("q3"))
+    quart = long_quantiles(vals.toDF("column_name", "value"), {"q1": 0.25, "median": 0.5, "q3": 0.75}
+                           ).withColumnRenamed("column_name", "variable")
     fenced = quart.withColumns({"lo": F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")),
                                 "hi": F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))})
     extremes = vals.join(F.broadcast(fenced.select("variable", "lo", "hi")), "variable").groupBy(

@@ -112,24 +112,6 @@ class VarFit:
             comp[k:, :-k] = np.eye(k * (p - 1))
         return float(np.max(np.abs(np.linalg.eigvals(comp)))) if comp.size else 0.0
 
-    def shrink_to_stable(self, target: float = 0.99) -> float:
-        """Scales lag-i matrices by (target/r)^i when radius r >= 1; refits the intercept."""
-        r = self.spectral_radius()
-        if r >= 1.0:
-            for i in range(self.p):
-                self.a[i] *= (target / r) ** (i + 1)
-            # Intercept from the means of the fitting rows: c = mean(y_t) - sum A_i mean(y_{t-i}).
-            means = self.sum_z / self.n
-            k = self.k
-            z_bar = [self.mu + self.scale * means[1 + (lag - 1) * k: 1 + lag * k]
-                     for lag in range(1, self.p + 1)]
-            # The current value's mean is taken from the Gram's constant row.
-            self.c = self._current_mean() - sum(self.a[i] @ z_bar[i] for i in range(self.p))
-        return r
-
-    def _current_mean(self) -> np.ndarray:
-        return self._ybar
-
     def forecast(self, history: np.ndarray, steps: int) -> np.ndarray:
         """Recursive mean forecast from the last p rows (oldest first); values are not clipped."""
         hist = [np.asarray(r, dtype=float) for r in history[-self.p:]] if self.p else []
@@ -143,12 +125,27 @@ class VarFit:
         return np.array(out).reshape(steps, self.k)
 
 
-def _fit(sg: SeriesGram, p: int) -> VarFit:
-    fit = VarFit(sg, p)
-    g = sg.rows(p)
-    y_idx = [sg.idx(v, 0) for v in range(sg.k)]
-    fit._ybar = sg.mu + sg.scale * (g[0, y_idx] / max(g[0, 0], 1.0))
-    return fit
+class StationaryFit(VarFit):
+    """A VAR(p) with intercept that is stable by construction (Yule-Walker).
+
+    Its coefficients solve the equations between the series' autocovariances. Those
+    are sums over all rows divided by the same number, so together they are the
+    autocovariances of some stationary process, and the solution is too. A trace of
+    white noise keeps this strict for constant and collinear measures.
+    """
+
+    def __init__(self, sg: SeriesGram, p: int, noise: float = 1e-6):
+        k = sg.k
+        self.k, self.p = k, p
+        g = sg.rows(0)
+        now = [sg.idx(v, 0) for v in range(k)]
+        cov = [g[np.ix_(now, [sg.idx(v, lag) for v in range(k)])] / g[0, 0] for lag in range(p + 1)]
+        cov[0] = (cov[0] + cov[0].T) / 2 + noise * np.eye(k)
+        between = lambda lag: cov[lag] if lag >= 0 else cov[-lag].T
+        blocks = np.block([[between(j - i) for j in range(1, p + 1)] for i in range(1, p + 1)])
+        a = np.linalg.solve(blocks.T, np.concatenate(cov[1:], axis=1).T).T
+        self.a = np.stack([a[:, i * k:(i + 1) * k] * sg.scale[:, None] / sg.scale for i in range(p)])
+        self.c = sg.mu - self.a.sum(axis=0) @ sg.mu
 
 
 def _apply(gram: DataFrame, keys: Sequence[str], fn, schema: str) -> DataFrame:
@@ -168,7 +165,7 @@ def var_fit(df: DataFrame, keys: Sequence[str], time: str, cols: Sequence[str],
         if sg.n_series <= p + 1:
             return _frame([], [*keys, "equation", "regressor", "lag", "coef"])
         kv = _key_values(pdf, keys)
-        return _frame([(*kv, *r) for r in _fit(sg, p).coefficient_rows(nm)],
+        return _frame([(*kv, *r) for r in VarFit(sg, p).coefficient_rows(nm)],
                       [*keys, "equation", "regressor", "lag", "coef"])
 
     schema = f"{_key_schema(df, keys)}, equation string, regressor string, lag int, coef double"
@@ -177,27 +174,23 @@ def var_fit(df: DataFrame, keys: Sequence[str], time: str, cols: Sequence[str],
 
 def var_fit_stationary(df: DataFrame, keys: Sequence[str], time: str, cols: Sequence[str],
                        p: int = 5, names: Sequence[str] | None = None) -> DataFrame:
-    """VAR(p) per series, shrunk to a stable model when its companion radius is >= 1.
+    """VAR(p) per series that is stationary, however explosive the series looks (``StationaryFit``).
 
-    Rows (keys, equation, regressor, lag, coef, spectral_radius, adjusted).
-    ``spectral_radius`` is the unconstrained fit's; an explosive fit has lag-i
-    matrices scaled by (0.99/r)^i and its intercept re-estimated.
+    Rows (keys, equation, regressor, lag, coef, spectral_radius); the radius is below 1.
+    Series of at most ``p + 1`` rows are left out.
     """
     k, nm = len(cols), _names(cols, names)
-    cols_out = [*keys, "equation", "regressor", "lag", "coef", "spectral_radius", "adjusted"]
+    cols_out = [*keys, "equation", "regressor", "lag", "coef", "spectral_radius"]
 
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
         sg = SeriesGram(pdf, k, p)
         if sg.n_series <= p + 1:
             return _frame([], cols_out)
-        fit = _fit(sg, p)
-        r = fit.shrink_to_stable()
-        kv = _key_values(pdf, keys)
-        return _frame([(*kv, *row, r, bool(r >= 1.0)) for row in fit.coefficient_rows(nm)],
-                      cols_out)
+        fit, kv = StationaryFit(sg, p), _key_values(pdf, keys)
+        return _frame([(*kv, *row, fit.spectral_radius()) for row in fit.coefficient_rows(nm)], cols_out)
 
     schema = (f"{_key_schema(df, keys)}, equation string, regressor string, lag int, "
-              "coef double, spectral_radius double, adjusted boolean")
+              "coef double, spectral_radius double")
     return _apply(lagged_gram(df, keys, time, cols, p), keys, fn, schema)
 
 
@@ -215,7 +208,7 @@ def var_summary(df: DataFrame, keys: Sequence[str], time: str, cols: Sequence[st
         sg = SeriesGram(pdf, k, p)
         if sg.n_series <= p + 1:
             return _frame([], cols_out)
-        fit = _fit(sg, p)
+        fit = VarFit(sg, p)
         n, dfr = fit.n, fit.df_resid
         s = fit.scale
         sig_mle = fit.sigma_mle()
@@ -276,7 +269,7 @@ def var_forecast(df: DataFrame, keys: Sequence[str], time: str, cols: Sequence[s
         if sg.n_series < need:
             return _frame([], cols_out)
         h = int(sg.first[steps]) if isinstance(steps, str) else int(steps)
-        fit = _fit(sg, p)
+        fit = VarFit(sg, p)
         path = fit.forecast(sg.tail, h)
         kv = _key_values(pdf, keys)
         last = pd.Timestamp(sg.last_time).date()
@@ -389,7 +382,7 @@ def adf_maxlag(m: int) -> int:
 
 
 def adf_test(df: DataFrame, keys: Sequence[str], time: str, col: str,
-             max_lag: int | None = None) -> DataFrame:
+             max_lag: int | None = None, longest: int | None = None) -> DataFrame:
     """Augmented Dickey-Fuller test with a constant, lag chosen by AIC, per series.
 
     Regresses dx[t] on a constant, x[t-1] and dx[t-1..t-p]. Every p up to
@@ -397,10 +390,12 @@ def adf_test(df: DataFrame, keys: Sequence[str], time: str, col: str,
     is refitted on all rows usable at p, and the statistic is the t-ratio of
     x[t-1] with MacKinnon's approximate p-value. Series too short for any lag
     get status 'short'.
+
+    ``longest`` is a bound on the rows of a series; without it the data are read once more to find it.
     """
     top = max_lag
     if top is None:
-        longest = df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+        longest = longest or df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
         top = max(adf_maxlag(int(longest)), 0)
     width = top + 1
     cols_out = [*keys, "adf_stat", "p_value", "used_lag", "n_obs", "status"]

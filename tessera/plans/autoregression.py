@@ -70,7 +70,7 @@ def adf_test(spark: SparkSession, data_dir: str) -> DataFrame:
     pair = pair_series(spark, data_dir)
     long = pair.unpivot([KEY, "date"], PAIR, "variable", "value")
     diffs = first_difference(long, [KEY, "variable"], "date", ["value"])
-    return adf(diffs, [KEY, "variable"], "date", "value")
+    return adf(diffs, [KEY, "variable"], "date", "value", longest=366)  # a year of days
 
 
 def granger_test(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +108,7 @@ def var_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def var_fit_stationary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order-5 VAR per location, shrunk to a stable model when explosive."""
+    """Order-5 VAR per location, stationary by construction."""
     return fit_stable(pair_series(spark, data_dir), [KEY], "date", PAIR, 5)
 
 

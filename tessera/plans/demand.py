@@ -29,7 +29,7 @@ from tessera.operators.windows import (EWM_ALPHAS, EWM_LAGS, ROLLING_WINDOWS, SA
                                        rolling_mean_features, series_window)
 from tessera.session import fresh_path, work_root
 from tessera.sources.csv import scan_csv_typed, write_csv
-from tessera.sources.publish import publish
+from tessera.sources.publish import publish, read_published
 from tessera.sources.tables import read_table
 
 KEYS = ["store", "item"]
@@ -42,7 +42,16 @@ VALID_END = "2023-04-01"
 NAIVE_LAG = 364
 
 
+#: Session setting: the folder whose deduplicated history replaces the raw one for later jobs.
+PUBLISHED = "spark.tessera.publishedRoot"
+DEDUPED = "demand_history_dedup"
+
+
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The demand history: the published one if the session names its folder, else the raw table."""
+    root = spark.conf.get(PUBLISHED, None)
+    if root:
+        return read_published(spark, f"{root.rstrip('/')}/{DEDUPED}")
     return read_table(spark, data_dir, "demand_history")
 
 
@@ -134,12 +143,14 @@ def demand_dedupe(spark: SparkSession, data_dir: str, publish_root: str | None =
                   ) -> DataFrame:
     """Publishes the history with exact repeats removed, as the table later jobs read.
 
+    They do so once the session's ``PUBLISHED`` setting names ``publish_root``.
+
     Null sales compare equal. Partial aggregation removes copies before the
     shuffle, so a hot group of copies never reaches one task whole.
     """
     root = (publish_root or f"{work_root(spark)}/tessera/published").rstrip("/")
-    table = f"{root}/demand_history_dedup"
-    return spark.read.parquet(publish(history(spark, data_dir).dropDuplicates(), table))
+    raw = read_table(spark, data_dir, "demand_history")
+    return spark.read.parquet(publish(raw.dropDuplicates(), f"{root}/{DEDUPED}"))
 
 
 def demand_calendar_fill(spark: SparkSession, data_dir: str) -> DataFrame:

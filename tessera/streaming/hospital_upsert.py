@@ -6,35 +6,32 @@ the largest value of every measure in Spark's fault-tolerant state store, so
 the result depends neither on arrival order nor on batch boundaries, and
 late rows are never dropped (no watermark). In update mode each batch emits
 only the keys it changed; ``foreachBatch`` upserts them into the table's
-change log (one folder per batch id, committed atomically by the write), and
-the table is the latest change of each key.
+change log, which is folded into a keyed version whenever many batches have
+gathered (``tessera.streaming.changes``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.plans.health import HOSPITAL_MEASURES, KEY, clean_hospital_feed
 from tessera.session import fresh_path
 from tessera.sources.schemas import HOSPITALIZATIONS_SCHEMA, apply_schema_by_position
+from tessera.streaming.changes import fold_changes, read_latest, write_changes
 from tessera.streaming.source import run_to_end, table_stream
 
+KEYS = (KEY, "date")
+
 
 def upsert_changes(table_uri: str):
     """``foreachBatch`` sink writing a batch's changed keys under its batch id."""
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("append").parquet(f"{table_uri}/changes/batch={batch_id:012d}"))
-    return sink
+    return lambda batch, batch_id: write_changes(batch, table_uri, batch_id)
 
 
-def read_keyed_table(spark: SparkSession, table_uri: str, keys=(KEY, "date")) -> DataFrame:
+def read_keyed_table(spark: SparkSession, table_uri: str) -> DataFrame:
     """Current rows: the latest change of each key across committed batches."""
-    changes = spark.read.parquet(f"{table_uri}/changes")
-    latest = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("batch_id")))
-    return (changes.withColumn("_rank", latest).where("_rank = 1")
-            .select(KEY, "date", *HOSPITAL_MEASURES))
+    return read_latest(spark, table_uri, KEYS).select(KEY, "date", *HOSPITAL_MEASURES)
 
 
 def run_hospital_upsert(spark: SparkSession, source_folder: str, pattern: str, table_uri: str,
@@ -46,6 +43,7 @@ def run_hospital_upsert(spark: SparkSession, source_folder: str, pattern: str, t
               .agg(*[F.max(c).alias(c) for c in HOSPITAL_MEASURES]))
     writer = latest.writeStream.outputMode("update").foreachBatch(upsert_changes(table_uri))
     run_to_end(writer, checkpoint_uri)
+    fold_changes(spark, table_uri, KEYS)
     return read_keyed_table(spark, table_uri)
 
 

@@ -10,14 +10,17 @@ never double counts; the table is the latest total of each (store, day).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.session import fresh_path
+from tessera.streaming.changes import fold_changes, read_latest, write_changes
 from tessera.streaming.demand_dedupe import (DEMAND_SCHEMA, _with_month, existing_rows,
                                              new_distinct_rows, rows_of_months)
 from tessera.streaming.source import run_to_end, table_stream
 
+KEYS = ("store", "date")
+
 
 def day_totals(history: DataFrame) -> DataFrame:
     """Total non-null sales and distinct items per (store, day) of a deduplicated history."""
@@ -34,16 +37,12 @@ def update_totals(history_uri: str, totals_uri: str):
         history = rows_of_months(existing_rows(spark, history_uri), touched)
         same = [history[c].eqNullSafe(touched[c]) for c in ("store", "date", "month")]
         affected = history.join(touched, same, "left_semi")
-        (day_totals(affected).withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("append").parquet(f"{totals_uri}/batch={batch_id:012d}"))
+        write_changes(day_totals(affected), totals_uri, batch_id)
     return sink
 
 
 def read_totals(spark: SparkSession, totals_uri: str) -> DataFrame:
-    changes = spark.read.parquet(totals_uri)
-    latest = F.row_number().over(Window.partitionBy("store", "date").orderBy(F.desc("batch_id")))
-    return (changes.withColumn("_rank", latest).where("_rank = 1")
-            .select("store", "date", "total_sales", "n_items"))
+    return read_latest(spark, totals_uri, KEYS).select("store", "date", "total_sales", "n_items")
 
 
 def run_daily_store_totals(spark: SparkSession, source_folder: str, pattern: str, root: str
@@ -51,6 +50,7 @@ def run_daily_store_totals(spark: SparkSession, source_folder: str, pattern: str
     stream = table_stream(spark, source_folder, pattern, DEMAND_SCHEMA)
     sink = update_totals(f"{root}/history", f"{root}/totals")
     run_to_end(stream.writeStream.foreachBatch(sink), f"{root}/checkpoint")
+    fold_changes(spark, f"{root}/totals", KEYS)
     return read_totals(spark, f"{root}/totals")
 
 

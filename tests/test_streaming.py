@@ -6,6 +6,9 @@ import tempfile
 
 import pytest
 
+from tessera.plans import demand
+from tessera.sources.publish import committed_versions
+from tessera.streaming.changes import fold_changes, read_latest, write_changes
 from tessera.streaming.demand_dedupe import run_demand_dedupe
 from tessera.streaming.hospital_upsert import run_hospital_upsert
 from tessera.streaming.store_totals import run_daily_store_totals
@@ -86,3 +89,28 @@ def test_hospital_upsert_keeps_largest_value_per_key(spark, run_dir):
                                             r["cumulative_hospitalized_patients"])
            for r in out.collect()}
     assert got == {("XA", dt.date(2021, 3, 1)): (3, 40), ("XA", dt.date(2021, 3, 2)): (0, None)}
+
+
+def test_changes_read_the_same_after_folding(spark, run_dir):
+    schema = "store long, date date, total long"
+    for number, rows in enumerate([[(1, _day(0), 5), (2, _day(0), 1)], [(1, _day(0), 6)], [(3, _day(1), 2)]]):
+        write_changes(spark.createDataFrame(rows, schema), run_dir, number)
+    read = lambda: sorted(tuple(r) for r in read_latest(spark, run_dir, ["store", "date"]).collect())
+    before = read()
+    assert before == [(1, _day(0), 6), (2, _day(0), 1), (3, _day(1), 2)]
+    fold_changes(spark, run_dir, ["store", "date"], least_batches=4)
+    assert not committed_versions(spark, f"{run_dir}/keyed")
+    fold_changes(spark, run_dir, ["store", "date"], least_batches=3)
+    assert len(committed_versions(spark, f"{run_dir}/keyed")) == 1 and read() == before
+    write_changes(spark.createDataFrame([(2, _day(0), 9)], schema), run_dir, 3)
+    assert read() == [(1, _day(0), 6), (2, _day(0), 9), (3, _day(1), 2)]
+
+
+def test_later_jobs_read_the_published_history(spark, smallest, run_dir):
+    kept = demand.demand_dedupe(spark, smallest, run_dir).count()
+    raw = demand.history(spark, smallest).count()
+    spark.conf.set(demand.PUBLISHED, run_dir)
+    try:
+        assert demand.history(spark, smallest).count() == kept < raw
+    finally:
+        spark.conf.unset(demand.PUBLISHED)

@@ -8,7 +8,7 @@ import pytest
 
 from tessera.operators.timeseries import (adf_maxlag, adf_test, granger_test,
                                           johansen_eigenvalues, var_fit, var_forecast,
-                                          var_select_order)
+                                          var_fit_stationary, var_select_order, var_summary)
 
 
 def _simulate(seed, n, coef=((0.5, 0.1), (0.2, 0.3)), c=(1.0, 2.0)):
@@ -223,3 +223,38 @@ def test_backtest_job_matches_direct_computation(spark, smallest):
             assert row["status"] == "ok"
             assert row["rmse"] == pytest.approx(rmse, rel=1e-6, abs=1e-6)
             assert row["actual_mean"] == pytest.approx(held[:, v].mean(), rel=1e-9)
+
+
+def test_stationary_fit_is_stable_for_every_series(spark, panel):
+    """Invented series: well behaved ones, an explosive one, a random walk, and constant measures."""
+    series, df = panel
+    rng = np.random.default_rng(4)
+    odd = {"explosive": np.outer(1.1 ** np.arange(90), [1.0, 2.0]), "walk": rng.normal(size=(90, 2)).cumsum(axis=0),
+           "flat": np.full((30, 2), 3.0), "half": np.column_stack([np.full(30, 3.0), rng.normal(size=30)])}
+    more = [(key, dt.date(2021, 1, 1) + dt.timedelta(days=t), *map(float, y)) for key, part in odd.items()
+            for t, y in enumerate(part)]
+    rows = var_fit_stationary(df.union(spark.createDataFrame(more, df.schema)), ["key"], "date", ["a", "b"], 2).collect()
+    assert {r["key"] for r in rows} == {*series, *odd}
+    for key in (*series, *odd):
+        a = np.zeros((2, 2, 2))
+        for r in rows:
+            if r["key"] == key and r["lag"]:
+                a[r["lag"] - 1, "ab".index(r["equation"]), "ab".index(r["regressor"])] = r["coef"]
+        companion = np.block([[a[0], a[1]], [np.eye(2), np.zeros((2, 2))]])
+        assert np.abs(np.linalg.eigvals(companion)).max() < 1
+    # Close to the process that made the longest series: 0.5, 0.1 / 0.2, 0.3 at the first lag.
+    first = {(r["equation"], r["regressor"]): r["coef"] for r in rows if r["key"] == "s3" and r["lag"] == 1}
+    assert [first["a", "a"], first["b", "b"]] == pytest.approx([0.5, 0.3], abs=0.25)
+
+
+def test_summary_has_the_textbook_standard_errors(panel):
+    series, df = panel
+    got = {(r["key"], r["equation"], r["regressor"]): r for r in var_summary(df, ["key"], "date", ["a", "b"], 1).collect()}
+    for key, y in series.items():
+        x, target = _lagmat(y, 1)
+        beta, resid, *_ = np.linalg.lstsq(x, target, rcond=None)
+        inverse = np.linalg.inv(x.T @ x)
+        for e, name in enumerate("ab"):
+            for row, regressor in enumerate(("const", "a", "b")):
+                error = math.sqrt(resid[e] / (len(x) - 3) * inverse[row, row])
+                assert got[key, name, regressor]["stderr"] == pytest.approx(error, rel=1e-6)
