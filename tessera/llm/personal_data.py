@@ -265,10 +265,15 @@ def span_text(spans: Column) -> Column:
 
 def redact(docs: DataFrame, model: SpanModel | None, id_col: str = "doc_id", text_col: str = "text"
            ) -> DataFrame:
-    """``docs`` with every found span replaced by its kind in brackets; null texts stay null."""
-    others = tuple(c for c in docs.columns if c != id_col)
-    found = find_personal_data(docs, model, id_col, text_col, others)
-    text = F.col(text_col)
+    """``docs`` with every found span replaced by its kind in brackets; null texts stay null.
+
+    Each row is treated for itself, so ids may be null or repeated, and other columns may have any names.
+    """
+    # Names of our own, as those of ``docs`` could be the ones that the search adds.
+    own = {c: f"_column_{k}" for k, c in enumerate(docs.columns)}
+    found = find_personal_data(docs.toDF(*own.values()), model, own[id_col], own[text_col],
+                               tuple(c for c in own.values() if c != own[id_col]))
+    text = F.col(own[text_col])
     start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
 
     def step(state: Column, span: Column) -> Column:
@@ -282,7 +287,8 @@ def redact(docs: DataFrame, model: SpanModel | None, id_col: str = "doc_id", tex
 
     clean = F.aggregate("spans", start, step, lambda state: F.concat(
         state["out"], F.substring(text, state["at"] + 1, F.length(text))))
-    return found.withColumn(text_col, F.when(F.size("spans") > 0, clean).otherwise(text)).select(docs.columns)
+    return found.withColumn(own[text_col], F.when(F.size("spans") > 0, clean).otherwise(text)).select(
+        *[F.col(name).alias(c) for c, name in own.items()])
 
 
 def _span(start: Column, kind, end: Column) -> Column:
