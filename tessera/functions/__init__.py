@@ -3,9 +3,10 @@
 from tessera.functions.dates import (calendar_features, concat_columns, month_name_to_date,
                                      month_year_to_date, pad_left, parse_date)
 from tessera.functions.noise import gaussian_noise, hashed_uniform, uniform_jitter
-from tessera.functions.transforms import log_transform
+from tessera.functions.transforms import log_transform, whole_number
 
 __all__ = [
     "parse_date", "pad_left", "concat_columns", "month_year_to_date", "month_name_to_date",
     "calendar_features", "gaussian_noise", "uniform_jitter", "hashed_uniform", "log_transform",
+    "whole_number",
 ]

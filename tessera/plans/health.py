@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import parse_date
+from tessera.functions.transforms import whole_number
 from tessera.operators.columns import (cast_columns, drop_columns_matching, fill_nulls, impute_mean, melt,
                                        sanitize_column_names)
 from tessera.operators.encoding import label_codes, standardize
@@ -447,6 +448,55 @@ def location_measure_stats(spark: SparkSession, data_dir: str) -> DataFrame:
             F.median(m).alias(f"{m}_median"), F.stddev_samp(m).alias(f"{m}_std"))])
 
 
+BRANDS = ("pfizer", "moderna", "janssen", "sinovac")
+#: Brand measures by their short names; the columns carry the brand as a suffix.
+BRAND_MEASURES = {"persons": "new_persons_vaccinated", "fully": "new_persons_fully_vaccinated",
+                  "doses": "new_vaccine_doses_administered"}
+
+
+def vaccination_brand_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vaccinations per location, month and brand, and the brand's share of the month's doses.
+
+    Some brands report counts as text; text that is no whole number counts as
+    missing. Of a repeated day the largest value of each column counts, once.
+    Sums skip missing values, and brands without any value in a month have no row.
+    """
+    raw = read_feed(spark, data_dir, "vaccinations")
+    columns = {f"{m}_{b}": f"{source}_{b}" for b in BRANDS for m, source in BRAND_MEASURES.items()}
+    days = (raw.withColumn("date", parse_date("date", FEED_DATE_FORMATS["vaccinations"]))
+            .where(F.col("date").isNotNull()).groupBy(KEY, "date")
+            .agg(*[F.max(whole_number(source)).alias(name) for name, source in columns.items()]))
+    months = days.groupBy(KEY, F.trunc("date", "month").alias("month")).agg(
+        *[F.sum(name).alias(name) for name in columns])
+    total = sum((F.coalesce(F.col(f"doses_{b}"), F.lit(0)) for b in BRANDS), F.lit(0))
+    brands = F.array(*[F.struct(F.lit(b).alias("brand"), *[F.col(f"{m}_{b}").alias(m) for m in BRAND_MEASURES])
+                       for b in BRANDS])
+    return (months.select(KEY, "month", total.alias("total"), F.inline(brands))
+            .where(F.coalesce(*BRAND_MEASURES).isNotNull())
+            .select(KEY, "month", "brand", *BRAND_MEASURES,
+                    F.try_divide("doses", "total").alias("dose_share")))
+
+
+def _whole_number_sql(column: str) -> str:
+    text = f"CAST({column} AS VARCHAR)"
+    return f"CASE WHEN regexp_full_match({text}, ' *[+-]?[0-9]+ *') THEN TRY_CAST(trim({text}) AS BIGINT) END"
+
+
+_BRAND_DAYS_SQL = " UNION ALL ".join(
+    f"SELECT location_key, {_sql_day('date', 'yyyy-MM-dd')} AS date, '{brand}' AS brand, "
+    + ", ".join(f"max({_whole_number_sql(f'{source}_{brand}')}) AS {m}" for m, source in BRAND_MEASURES.items())
+    + " FROM vaccinations GROUP BY ALL" for brand in BRANDS)
+
+VACCINATION_BRAND_MONTHS_SQL = f"""
+WITH brand_days AS ({_BRAND_DAYS_SQL}),
+sums AS (
+  SELECT location_key, date_trunc('month', date)::DATE AS month, brand,
+    sum(persons)::BIGINT AS persons, sum(fully)::BIGINT AS fully, sum(doses)::BIGINT AS doses
+  FROM brand_days WHERE date IS NOT NULL GROUP BY ALL)
+SELECT *, doses / nullif(sum(doses) OVER (PARTITION BY location_key, month), 0) AS dose_share
+FROM sums QUALIFY coalesce(persons, fully, doses) IS NOT NULL
+"""
+
 LOCATION_MEASURE_STATS_SQL = f"""
 WITH panel AS ({HOSPITAL_VACCINATION_PANEL_SQL})
 SELECT location_key,
