@@ -16,6 +16,7 @@ All steps are Spark functions; a text's spans never leave its row.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassifier
@@ -58,6 +59,37 @@ class SpanModel:
     least: dict[str, float]
 
 
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often ``use`` names it, also per array element."""
+    return F.transform(F.array(value), use)[0]
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column], block: int = 256) -> Column:
+    """For each number of an array of ints, it and all before it combined, from 0 on.
+
+    Growing an array copies it, so blocks are run through first and then their
+    last values; time stays in proportion to the array.
+    """
+    def plain(numbers: Column) -> Column:
+        start = F.struct(F.lit(0).alias("last"), F.array().cast("array<int>").alias("all"))
+        def step(state: Column, number: Column) -> Column:
+            last = combine(state["last"], number)
+            return F.struct(last.alias("last"), F.concat(state["all"], F.array(last)).alias("all"))
+        return F.aggregate(numbers, start, step, lambda state: state["all"])
+
+    def joined(blocks: Column) -> Column:
+        return with_value(plain(F.transform(blocks, lambda b: F.element_at(b, -1))), lambda before: F.flatten(
+            F.transform(blocks, lambda b, k: F.when(k == 0, b).otherwise(
+                F.transform(b, lambda number: combine(before[k - 1], number))))))
+
+    def cut(numbers: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(numbers), F.lit(block))
+        return F.when(F.size(numbers) <= block, plain(numbers)).otherwise(with_value(
+            F.transform(starts, lambda start: plain(F.slice(numbers, start, block))), joined))
+
+    return with_value(values, cut)
+
+
 def matches(text: Column, pattern: str) -> Column:
     """All matches of a pattern as an array of (start, end, text, before); offsets in characters.
 
@@ -65,22 +97,17 @@ def matches(text: Column, pattern: str) -> Column:
     in one pass, and positions are the lengths of the pieces added up.
     """
     safe = F.when(F.contains(text, F.lit("\x01")), F.translate(text, "\x01", "\x02")).otherwise(text)
-    marked = F.regexp_replace(safe, pattern, "\x01$0\x01")
     none = F.array().cast("array<struct<start:int,end:int,text:string,before:string>>")
-    start = F.struct(F.lit(0).alias("at"), F.lit(False).alias("inside"), F.lit("").alias("before"),
-                     none.alias("found"))
 
-    def step(state: Column, piece: Column) -> Column:
-        end = state["at"] + F.char_length(piece)
-        match = F.struct(state["at"].alias("start"), end.alias("end"), piece.alias("text"),
-                         state["before"].alias("before"))
-        return F.struct(end.alias("at"), (~state["inside"]).alias("inside"),
-                        F.right(piece, F.lit(24)).alias("before"),
-                        F.when(state["inside"], F.concat(state["found"], F.array(match)))
-                        .otherwise(state["found"]).alias("found"))
+    def located(pieces: Column) -> Column:
+        """Every second piece is a match."""
+        return with_value(running(F.transform(pieces, F.char_length), lambda a, b: a + b), lambda ends: F.transform(
+            F.sequence(F.lit(1), F.size(pieces) - 2, F.lit(2)), lambda k: F.struct(
+                ends[k - 1].alias("start"), ends[k].alias("end"), pieces[k].alias("text"),
+                F.right(pieces[k - 1], F.lit(24)).alias("before"))))
 
-    found = F.aggregate(F.split(marked, "\x01"), start, step, lambda state: state["found"])
-    return F.when(F.contains(marked, F.lit("\x01")), found).otherwise(none)
+    return with_value(F.regexp_replace(safe, pattern, "\x01$0\x01"), lambda marked: F.when(
+        F.contains(marked, F.lit("\x01")), with_value(F.split(marked, "\x01"), located)).otherwise(none))
 
 
 def passes(kind: str, match: Column) -> Column:
@@ -247,13 +274,32 @@ def find_personal_data(docs: DataFrame, model: SpanModel | None, id_col: str = "
             limit = F.when(p["kind"] == kinds.index(kind), score).otherwise(limit)
         return (chance(model.trees, lambda name: p[name]) if model.trees else p["label"]) >= limit
 
-    added = F.transform(F.filter(
-        F.filter(proposals(F.col("_text")), lambda p: ~F.exists("strict", lambda s: (s["start"] < p["end"])
-                                                               & (p["start"] < s["end"]))), selected),
-        lambda p: _span(p["start"], len(STRICT) + p["kind"], p["end"]))
+    added = F.transform(F.filter(apart(proposals(F.col("_text")), F.col("strict")), selected),
+                        lambda p: _span(p["start"], len(STRICT) + p["kind"], p["end"]))
     return found.withColumn("spans", F.sort_array(F.concat("strict", added))).drop("_text")
 
 
+def apart(spans: Column, others: Column) -> Column:
+    """The ``spans`` that overlap none of the ``others``, which are in order of their start.
+
+    As many of the others must start before a span's end as end by its start.
+    Both are counted by halving, so thousands of spans on either side do no harm.
+    """
+    def below(ordered: Column, limit: Column, steps: Column) -> Column:
+        return F.aggregate(steps, F.lit(0), lambda n, step: n + F.when(
+            F.get(ordered, n + step - 1) < limit, step).otherwise(0))
+
+    def kept(known: Column) -> Column:
+        halves = F.transform(F.sequence(F.floor(F.log2(F.size(known["starts"]))).cast("int"), F.lit(0), F.lit(-1)),
+                             lambda power: F.pow(F.lit(2), power).cast("int"))
+        return with_value(halves, lambda steps: F.filter(spans, lambda s: below(
+            known["starts"], s["end"], steps) == below(known["ends"], s["start"] + 1, steps)))
+
+    return F.when(F.size(others) == 0, spans).otherwise(with_value(F.struct(
+        F.transform(others, lambda o: o["start"]).alias("starts"),
+        F.array_sort(F.transform(others, lambda o: o["end"])).alias("ends")), kept))
+
+
 KINDS = (*STRICT, *PROPOSED)
 
 
@@ -274,21 +320,28 @@ def redact(docs: DataFrame, model: SpanModel | None, id_col: str = "doc_id", tex
     found = find_personal_data(docs.toDF(*own.values()), model, own[id_col], own[text_col],
                                tuple(c for c in own.values() if c != own[id_col]))
     text = F.col(own[text_col])
-    start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
-
-    def step(state: Column, span: Column) -> Column:
-        fresh = span["start"] >= state["at"]
-        mark = F.concat(F.lit("["), F.upper(F.element_at(F.array(*map(F.lit, KINDS)), span["kind"] + 1)),
-                        F.lit("]"))
-        return F.struct(
-            F.when(fresh, F.concat(state["out"], F.substring(text, state["at"] + 1, span["start"] - state["at"]),
-                                   mark)).otherwise(state["out"]).alias("out"),
-            F.greatest(state["at"], span["end"]).alias("at"))
-
-    clean = F.aggregate("spans", start, step, lambda state: F.concat(
-        state["out"], F.substring(text, state["at"] + 1, F.length(text))))
-    return found.withColumn(own[text_col], F.when(F.size("spans") > 0, clean).otherwise(text)).select(
-        *[F.col(name).alias(c) for c, name in own.items()])
+    return found.withColumn(own[text_col], F.when(F.size("spans") > 0, covered(text, F.col("spans")))
+                            .otherwise(text)).select(*[F.col(name).alias(c) for c, name in own.items()])
+
+
+def covered(text: Column, spans: Column) -> Column:
+    """The text with each of the ``spans``, one at least and in order, replaced by its kind in brackets.
+
+    Of overlapping spans the first one's kind stands for all.
+    """
+    marks = F.array(*[F.lit(f"[{kind.upper()}]") for kind in KINDS])
+
+    def pieces(row: Column) -> Column:
+        # Four bytes a character, so that a piece is cut out without counting from the start.
+        between = lambda start, end: F.decode(F.substring(row["wide"], 4 * start + 1, 4 * (end - start)), "UTF-32")
+        done = lambda k: F.when(k == 0, 0).otherwise(F.get(row["done"], k - 1))
+        replaced = F.transform(row["spans"], lambda span, k: F.when(span["start"] >= done(k), F.concat(
+            between(done(k), span["start"]), F.element_at(marks, span["kind"] + 1))).otherwise(""))
+        rest = between(F.element_at(row["done"], -1), F.octet_length(row["wide"]))
+        return F.concat(F.array_join(replaced, ""), rest)
+
+    return with_value(F.struct(F.encode(text, "UTF-32").alias("wide"), spans.alias("spans"), running(
+        F.transform(spans, lambda s: s["end"]), F.greatest).alias("done")), pieces)
 
 
 def _span(start: Column, kind, end: Column) -> Column:
