@@ -58,6 +58,19 @@ def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                          ", ".join(f"{s} double" for s in STATISTICS), [id_col], text_col)
 
 
+def keep_good_texts(docs: DataFrame, model: RuleEnsemble, least: float, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text scores ``least`` or more.
+
+    Each row is judged by its own text, where it lies: ids may be null or
+    repeated, and other columns may have any names.
+    """
+    # Names of our own, as those of ``docs`` could be statistics.
+    own = {c: f"_column_{k}" for k, c in enumerate(docs.columns)}
+    measured = measure_texts(docs.toDF(*own.values()), lambda: lambda texts: map(_statistics, texts),
+                             ", ".join(f"{s} double" for s in STATISTICS), list(own.values()), own[text_col])
+    return measured.where(model.score() >= least).select(*[F.col(name).alias(c) for c, name in own.items()])
+
+
 def _statistics(text: bytes) -> tuple[float, ...]:
     words = text.split()
     if not words:

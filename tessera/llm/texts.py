@@ -27,19 +27,22 @@ def measure_texts(docs: DataFrame, make: Callable[[], Callable[[list[bytes]], It
     of texts, as bytes, to a tuple of values each. A null text counts as empty.
     Kept columns may be null or repeated; other columns of ``docs`` are not read.
     """
+    # A kept text travels once.
+    read = list(keep) if text_col in keep else [*keep, F.col(text_col).cast("binary")]
+    at = list(keep).index(text_col) if text_col in keep else len(keep)
     out = StructType([*(docs.schema[c] for c in keep), *parse_schema(fields).fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         measure = make()
         types = [to_arrow_type(f.dataType) for f in out.fields[len(keep):]]
         for batch in batches:
-            for part in cut_by_size(batch, len(keep)):
-                values = zip(*measure([t or b"" for t in part.column(len(keep)).to_pylist()]))
+            for part in cut_by_size(batch, at):
+                values = zip(*measure([t or b"" for t in part.column(at).cast(pa.binary()).to_pylist()]))
                 yield pa.RecordBatch.from_arrays(
-                    [*part.columns[:-1], *(pa.array(v, t) for v, t in zip(values, types))],
+                    [*part.columns[:len(keep)], *(pa.array(v, t) for v, t in zip(values, types))],
                     names=out.fieldNames())
 
-    return docs.select(*keep, F.col(text_col).cast("binary")).mapInArrow(run, out)
+    return docs.select(*read).mapInArrow(run, out)
 
 
 def cut_by_size(batch: pa.RecordBatch, column: int, at_once: int = 4_000_000) -> Iterator[pa.RecordBatch]:
