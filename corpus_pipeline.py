@@ -2,7 +2,8 @@
 
 Each stage is a function of ``(spark, docs, data_dir)`` and works on all
 documents its predecessor kept. Between stages the documents are written to the
-shared folder, so a failure repeats one stage only.
+shared folder, so a failure repeats one stage only; once a stage is written, the
+documents it read are removed.
 """
 
 from __future__ import annotations
@@ -11,16 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import bpe, jobs, mixing, personal_data, rule_ensemble, simhash
-from tessera.session import materialize
+from tessera.session import fresh_path, materialize, remove_written
 from tessera.sources.tables import read_table
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops the documents that the quality classifier rejects."""
     statistics = materialize(rule_ensemble.text_statistics(docs), "text-statistics")
-    score = jobs.quality_model(spark, data_dir, statistics).score()
-    bad = statistics.where(score < jobs.GOOD_TEXT).select("doc_id").distinct()
-    return docs.join(bad, "doc_id", "left_anti").select(docs.columns)
+    return rule_ensemble.keep_good_texts(docs, jobs.quality_model(spark, data_dir, statistics), jobs.GOOD_TEXT)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -55,7 +54,11 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applies all stages to the table ``documents``."""
-    docs = read_table(spark, data_dir, "documents")
+    docs, path = read_table(spark, data_dir, "documents"), None
     for name, stage in STAGES[:-1]:
-        docs = materialize(stage(spark, docs, data_dir), name.replace(" ", "-"))
+        read, path = path, fresh_path(spark, name.replace(" ", "-"))
+        stage(spark, docs, data_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
+        if read:
+            remove_written(spark, read)
     return STAGES[-1][1](spark, docs, data_dir)

@@ -10,7 +10,6 @@ folder and register it as the checkpoint directory.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -72,18 +71,24 @@ def work_root(spark: SparkSession) -> str:
     return local
 
 
-def fresh_path(spark: SparkSession, name: str) -> str:
-    """A new, unused folder path under the work root, unique per call."""
-    return f"{work_root(spark)}/tessera/{name}-{uuid.uuid4().hex[:12]}"
+#: Folders that this process has handed out for writing.
+_OWN_PATHS: set[str] = set()
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` write under the work root."""
-    root = work_root(spark)
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(os.path.join(root, "rdd-checkpoints") if "://" not in root
-                            else f"{root}/rdd-checkpoints")
+def fresh_path(spark: SparkSession, name: str) -> str:
+    """A new, unused folder path under the work root, unique per call."""
+    path = f"{work_root(spark)}/tessera/{name}-{uuid.uuid4().hex[:12]}"
+    _OWN_PATHS.add(path)
+    return path
+
+
+def remove_written(spark: SparkSession, path: str) -> None:
+    """Removes a folder that this process got from ``fresh_path``; any other path is an error."""
+    if path not in _OWN_PATHS:
+        raise ValueError(f"{path} was not written by this run")
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+    _OWN_PATHS.remove(path)
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
