@@ -183,3 +183,9 @@ def test_clean_feed_and_build_panel(spark):
                                   "date date, loc string, x double")
     panel = build_panel([cleaned, other], ["loc"], "date", "2021-01-03", "2021-01-31")
     assert [tuple(r) for r in panel.collect()] == [(dt.date(2021, 1, 3), "A", 2, 10, 1.5)]
+
+
+def test_ewm_sorts_each_series_once(spark, capsys):
+    df = spark.createDataFrame([("A", 1, 2.0)], "key string, t int, y double")
+    ewm_features(df, ["key"], "t", "y").explain()
+    assert capsys.readouterr().out.count("Sort [") == 1
