@@ -1,9 +1,8 @@
 """Append streamed demand deliveries to the history table exactly once per distinct row.
 
-Each batch is deduplicated, then anti-joined (null-safe on every column)
-against the rows already in the table, and only new rows are appended. The
-table is partitioned by month and the join includes the month, so each batch
-reads only the months it touches. A batch that is retried after a stop
+Each batch is grouped together with the rows already in the table, and only
+rows that were not there are appended, once each. The table is partitioned by
+month, and each batch reads only the months it touches. A batch that is retried after a stop
 finds its rows already present and appends nothing, so restarts never
 duplicate; late rows for old days are accepted whenever they arrive.
 """
@@ -44,13 +43,16 @@ def rows_of_months(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def new_distinct_rows(batch: DataFrame, table_uri: str) -> DataFrame:
-    """Distinct rows of ``batch`` not yet in the table (null-safe comparison)."""
-    spark = batch.sparkSession
-    incoming = _with_month(batch.select(*COLUMNS).dropDuplicates())
-    present = rows_of_months(existing_rows(spark, table_uri), incoming)
-    cond = [incoming[c].eqNullSafe(present[c]) for c in COLUMNS] + [
-        incoming["month"].eqNullSafe(present["month"])]
-    return incoming.join(present, cond, "left_anti")
+    """Distinct rows of ``batch`` not yet in the table (nulls compare equal)."""
+    rows = batch.select(*COLUMNS)
+    if not path_exists(batch.sparkSession, table_uri):
+        return _with_month(rows.dropDuplicates())
+    present = rows_of_months(existing_rows(batch.sparkSession, table_uri), _with_month(rows.select("date")))
+    # One grouping finds repeats within the batch and in the table, so each row is shuffled once.
+    marked = rows.withColumn("_present", F.lit(False)).union(
+        present.select(*COLUMNS, F.lit(True).alias("_present")))
+    return _with_month(marked.groupBy(*COLUMNS).agg(F.max("_present").alias("_present"))
+                       .where(~F.col("_present")).drop("_present"))
 
 
 def append_new_rows(table_uri: str):

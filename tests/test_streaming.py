@@ -4,12 +4,14 @@ import datetime as dt
 import os
 import tempfile
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tessera.plans import demand
 from tessera.sources.publish import committed_versions
 from tessera.streaming.changes import fold_changes, read_latest, write_changes
-from tessera.streaming.demand_dedupe import run_demand_dedupe
+from tessera.streaming.demand_dedupe import new_distinct_rows, run_demand_dedupe
 from tessera.streaming.hospital_upsert import run_hospital_upsert
 from tessera.streaming.store_totals import run_daily_store_totals
 
@@ -64,6 +66,23 @@ def test_store_totals_corrected_by_late_rows(spark, run_dir):
     assert again == {(1, _day(0)): (6.0, 3), (1, _day(1)): (1.0, 1)}
 
 
+def test_a_backlog_of_many_files_is_one_batch(spark, run_dir):
+    os.makedirs(f"{run_dir}/src")
+    for k in range(70):
+        pq.write_table(pa.table({"date": [_day(0)], "store": [1], "item": [k], "sales": [1.0]}), f"{run_dir}/src/d{k}.parquet")
+    totals = run_daily_store_totals(spark, f"{run_dir}/src", "d", f"{run_dir}/totals").collect()
+    assert [tuple(r) for r in totals] == [(1, _day(0), 70.0, 70)]
+    assert spark.read.parquet(f"{run_dir}/totals/totals/changes").select("batch").distinct().count() == 1
+
+
+def test_a_batch_is_shuffled_once_to_find_its_new_rows(spark, run_dir, capsys):
+    batch = spark.createDataFrame([(_day(0), 1, 1, 2.0)], DEMAND)
+    new_distinct_rows(batch, f"{run_dir}/history").write.partitionBy("month").parquet(f"{run_dir}/history")
+    again = new_distinct_rows(batch.union(batch), f"{run_dir}/history")
+    again.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1 and not again.collect()
+
+
 HOSP = ("date string, location_key string, new_hospitalized_patients int, "
         "cumulative_hospitalized_patients int, current_hospitalized_patients int, "
         "new_intensive_care_patients int, cumulative_intensive_care_patients int, "
