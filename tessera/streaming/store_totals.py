@@ -33,11 +33,12 @@ def update_totals(history_uri: str, totals_uri: str):
         spark = batch.sparkSession
         new_distinct_rows(batch, history_uri).write.mode("append").partitionBy("month").parquet(
             history_uri)
-        touched = _with_month(batch.select("store", "date").dropDuplicates())
-        history = rows_of_months(existing_rows(spark, history_uri), touched)
-        same = [history[c].eqNullSafe(touched[c]) for c in ("store", "date", "month")]
-        affected = history.join(touched, same, "left_semi")
-        write_changes(day_totals(affected), totals_uri, batch_id)
+        touched = batch.select("store", "date").dropDuplicates()
+        history = rows_of_months(existing_rows(spark, history_uri), _with_month(batch.select("date")))
+        # Totals are far fewer than rows, so the touched days are picked from them.
+        totals = day_totals(history)
+        same = [totals[c].eqNullSafe(touched[c]) for c in KEYS]
+        write_changes(totals.join(touched, same, "left_semi"), totals_uri, batch_id)
     return sink
 
 
