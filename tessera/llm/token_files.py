@@ -17,7 +17,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 from itertools import accumulate
 
 import numpy as np
@@ -30,6 +30,9 @@ from tokenizers import Tokenizer
 
 PART_FIELDS = "part int, path string, bits int, n_documents long, n_tokens long"
 NO_ID = np.iinfo(np.int64).min
+#: The character that byte-level tokenizers write for each byte.
+_SHOWN = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_CHARACTERS = {b: b for b in _SHOWN} | {b: 256 + n for n, b in enumerate(sorted({*range(256)}.difference(_SHOWN)))}
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int | None = None,
@@ -87,6 +90,9 @@ class WordMemo:
         self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.by_word = self._encode_text(b"Ab \n c, a.") == b"".join(
             map(self._encode_text, (b"ab", b"c", b",", b"a", b".")))
+        self.marks = {mark: self._encode_text(mark) for mark in (b",", b".")} | {b"": b""}
+        accented = "".join(c for c in map(chr, range(0xDF, 0x250)) if _is_plain(c)).encode()
+        self.by_byte = self._encode_letters(accented) == self._encode_text(accented)
         self.memo: dict[bytes, bytes] = {}
         self.limit = limit
 
@@ -106,18 +112,33 @@ class WordMemo:
             return b"".join([memo[w] for w in words])
 
     def _encode_word(self, word: bytes) -> bytes:
-        if word.isalpha():  # letters a-z only: nothing to normalise or split
-            return np.array([t.id for t in self.tokenizer.model.tokenize(word.decode())],
-                            self.width).tobytes()
-        if word[-1:] in b",." and word[:-1].isalpha():
-            return self._encode_word(word[:-1]) + self._encode_text(word[-1:])
+        mark = word[-1:] if word[-1:] in self.marks else b""
+        letters = word[:-1] if mark else word
+        # Such letters leave nothing to normalise or split.
+        if letters.isalpha() or self.by_byte and _is_plain(letters.decode("utf-8", "replace")):
+            return self._encode_letters(letters) + self.marks[mark]
         return self._encode_text(word)
 
+    def _encode_letters(self, word: bytes) -> bytes:
+        return np.array([t.id for t in self.tokenizer.model.tokenize(word.decode("latin-1").translate(BYTE_CHARACTERS))],
+                        self.width).tobytes()
+
     def _encode_text(self, text: bytes) -> bytes:
         ids = self.tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids
         return np.array(ids, self.width).tobytes()
 
 
+@lru_cache(maxsize=1)
+def _memo(tokenizer_file: str, changed: int) -> WordMemo:
+    """The words that this process has met, kept for its next tasks until the file changes."""
+    return WordMemo(tokenizer_file)
+
+
+def _is_plain(word: str) -> bool:
+    """Whether a word is of lower-case Latin letters only, accented ones included."""
+    return word.isalpha() and word.islower() and word == word.lower() and max(word) < "\u0250"
+
+
 def _write_part(batches: Iterator[pa.RecordBatch], folder: str, tokenizer_file: str,
                 end_id: int | None) -> Iterator[pa.RecordBatch]:
     memo, starts, documents = None, [0], []
@@ -125,7 +146,7 @@ def _write_part(batches: Iterator[pa.RecordBatch], folder: str, tokenizer_file:
         if not batch.num_rows:
             continue
         if memo is None:
-            memo = WordMemo(tokenizer_file)
+            memo = _memo(tokenizer_file, os.stat(tokenizer_file).st_mtime_ns)
             end = b"" if end_id is None else np.array([end_id], memo.width).tobytes()
             number, name = TaskContext.get().partitionId(), uuid.uuid4().hex
             path = f"{folder.rstrip('/')}/{number:06d}-{name}"

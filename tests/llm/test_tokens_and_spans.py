@@ -54,6 +54,14 @@ def test_token_files_round_trip(spark, word_bpe):
         start += len(ids)
 
 
+def test_accented_words_need_no_whole_encoding(word_bpe):
+    words = ["déjà,", "garçon", "straße.", "señorita"]
+    memo, library = token_files.WordMemo(word_bpe), Tokenizer.from_file(word_bpe)
+    memo._encode_text = None
+    assert np.frombuffer(memo.encode(" ".join(words).encode()), memo.width).tolist() == library.encode(
+        " ".join(words), add_special_tokens=False).ids
+
+
 def test_lexicon_shares_endings_and_finds_only_its_words():
     words = {w.encode(): [k, k + 1] for k, w in enumerate(["walking", "talking", "walked", "talked", "é", "a"])}
     lexicon = bpe.Lexicon.compile(words)
