@@ -26,19 +26,18 @@ def fill_calendar(df: DataFrame, keys: Sequence[str], time: str, target: str,
     history rows). Appending them here, before the series window, lets every
     later window reuse this one partitioning.
 
-    Plan: a partially aggregated ``groupBy`` to one row per series-day (map-side
-    combine absorbs repeated rows, so hot groups of copies never meet in one
-    task), then one window that finds each day's successor and a ``sequence``
+    Plan: rows are dealt out by series once, and all that follows keeps to this
+    partitioning: a ``groupBy`` to one row per series-day, then one window that finds each day's successor and a ``sequence``
     generator that emits the missing days in between. No calendar table and
     no join.
     """
-    day = (df.where(F.col(time).isNotNull()).groupBy(*keys, time)
+    day = (df.where(F.col(time).isNotNull()).select(*keys, time, target).repartition(*keys).groupBy(*keys, time)
            .agg(F.max(target).alias("_value")).withColumn("_extra", F.lit(False)))
     passthrough: list[str] = []
     if extra is not None:
         passthrough = [c for c in extra.columns if c not in (*keys, time, target)]
         day = day.unionByName(
-            extra.select(*keys, time, *passthrough, F.lit(None).cast("double").alias("_value"),
+            extra.select(*keys, time, *passthrough).repartition(*keys).select("*", F.lit(None).cast("double").alias("_value"),
                          F.lit(True).alias("_extra")), allowMissingColumns=True)
     w = series_window(keys, time)
     nxt, nxt_extra = F.lead(time, 1).over(w), F.lead("_extra", 1).over(w)

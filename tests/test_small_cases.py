@@ -137,6 +137,15 @@ def test_fill_calendar_repeats_and_gaps(spark):
         (dt.date(2021, 1, 2), 2, 1, 3.0, False)])
 
 
+def test_calendar_deals_rows_out_by_series_once(spark, capsys):
+    df = spark.createDataFrame([(dt.date(2021, 1, 1), 1, 1, 5.0)], "date date, store long, item long, sales double")
+    fill_calendar(df, ["store", "item"], "date", "sales").explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    fill_calendar(df, ["store", "item"], "date", "sales", extra=df.select("store", "item", "date")).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 2 and plan.index("Union") < plan.index("Exchange")
+
+
 def test_label_codes_are_dense_and_binary_ordered(spark):
     # Made-up keys, including case and white-space variants and non-ASCII text.
     keys = ["XH_AAA", "xh_aaa", "XH_AAA ", "Ñuul", "XA", "XA", "ZZ", "a"]
