@@ -47,13 +47,17 @@ def with_centres(rows: DataFrame) -> DataFrame:
     day = F.datediff(D.TIME, F.lit("1970-01-01").cast("date"))
     weekday = Window.partitionBy(*D.KEYS, "_weekday").orderBy("_day").rangeBetween(
         -HORIZON - 7 * (WEEKS - 1), -HORIZON)
+    # Written with the series' own part, so that the part of all series together needs no second pass over the input.
+    recent = materialize(
+        rows.withColumn("_day", day).withColumn("_weekday", F.pmod("_day", F.lit(7)))
+        .withColumn("_recent", F.avg(F.when(~F.col("filled"), F.col(D.TARGET))).over(weekday))
+        .drop("_day", "_weekday"), "demand-centres")
     # One row per day, whatever the number of series.
-    change = F.broadcast(seasonal_change(rows.where(~F.col("filled"))))
-    return (rows.withColumn("_day", day).withColumn("_weekday", F.pmod("_day", F.lit(7)))
-            .withColumn("_recent", F.avg(F.when(~F.col("filled"), F.col(D.TARGET))).over(weekday)).join(change, D.TIME, "left")
+    change = F.broadcast(seasonal_change(recent.where(~F.col("filled"))))
+    return (recent.join(change, D.TIME, "left")
             .withColumn("centre", F.when(F.col("_recent") > 0, F.col("_recent"))
                         .when(F.col("_recent").isNotNull(), 0.0) * F.coalesce("change", F.lit(1.0)))
-            .drop("_day", "_weekday", "_recent", "change"))
+            .drop("_recent", "change").select(*rows.columns, "centre"))
 
 
 def bands_from(rows: DataFrame, start: Column, asked: Column) -> DataFrame:
@@ -88,8 +92,8 @@ def demand_forecast_bands(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(None).cast("bigint").alias("id"), *D.KEYS, D.TIME, D.TARGET, "filled")
     coming = D.future(spark, data_dir).select("id", *D.KEYS, D.TIME, F.lit(None).cast("double").alias(D.TARGET),
                                               F.lit(False).alias("filled"))
-    rows = materialize(with_centres(past.withColumn("split", F.lit("valid")).union(
-        coming.withColumn("split", F.lit("forecast")))), "demand-centres")
+    rows = with_centres(past.withColumn("split", F.lit("valid")).union(
+        coming.repartition(*D.KEYS).withColumn("split", F.lit("forecast"))))
     start, end = (F.lit(d).cast("date") for d in (D.VALID_START, D.VALID_END))
     valid = bands_from(rows, start, (F.col("split") == "valid") & F.col(D.TARGET).isNotNull()
                        & (F.col(D.TIME) >= start) & (F.col(D.TIME) < end))

@@ -50,6 +50,14 @@ def test_sales_of_the_validated_quarter_move_no_band_in_it(spark):
     assert len(edges[0]) == 90 and edges[0] == edges[1]
 
 
+def test_centres_read_their_input_once(spark, capsys):
+    rows = spark.createDataFrame([(1, 2, date(2023, 1, 5), 3.0, False)],
+                                 "store bigint, item bigint, date date, sales double, filled boolean")
+    bands.with_centres(rows).explain()
+    plan = capsys.readouterr().out
+    assert "parquet" in plan and "ExistingRDD" not in plan
+
+
 def test_series_without_sales_and_empty_history(spark):
     rows = spark.createDataFrame([(1, 2, date(2023, 1, 5), None, False)],
                                  "store bigint, item bigint, date date, sales double, filled boolean")
