@@ -2,8 +2,8 @@
 
 Passages of a text are compared with whole licence texts, the usual file headers
 and short notices by the cosine of their TF-IDF vectors, each with passages of
-its own length. SPDX lines are taken at their word. Files that are licence texts speak for their directory,
-and files without a notice inherit from the nearest directory that has one.
+its own length. SPDX lines are taken at their word. Files that are licence texts, by name or by content, speak
+for their directory, and files without a notice inherit from the nearest directory that has one.
 """
 
 from __future__ import annotations
@@ -70,7 +70,8 @@ def scan_licences(files: DataFrame, notices: dict[str, str] = NOTICES, least_cos
     """(``id_col``, ``licence``, ``cosine``, ``basis``, ``licence_dir``), one row per file.
 
     ``basis`` is ``own`` for a notice in the file's own text, ``inherited`` for the
-    nearest directory above (``licence_dir``) with a licence file, else null. An
+    nearest directory above (``licence_dir``) with a licence file, else null. A licence
+    file has the name of one, or its text is for the most part a whole licence text. An
     SPDX line decides, then the best match of whole licence texts, of headers and
     of ``notices``, ties by identifier; ``proprietary`` yields to any licence.
     Words weigh by how few of all texts hold them. Null texts have no notice, null paths no directory;
@@ -79,11 +80,12 @@ def scan_licences(files: DataFrame, notices: dict[str, str] = NOTICES, least_cos
     models = [(name, words_of(text.encode())) for name, text in [*notices.items(), *HEADERS, *licence_texts()]]
     weights, rare = word_weights(files, text_col)
     own = materialize(measure_texts(
-        files, lambda: NoticeMatcher(models, weights, rare, least_cosine), "licence string, cosine double",
+        files, lambda: NoticeMatcher(models, weights, rare, least_cosine), "licence string, cosine double, _is_text boolean",
         list(dict.fromkeys([id_col, path_col])), text_col), "licence-notices")
     path = F.col(path_col)
     own = own.withColumn("_dir", F.regexp_replace(path, "/?[^/]*$", ""))
-    spoken = (own.where(F.regexp_extract(path, "[^/]*$", 0).rlike(LICENCE_FILE) & F.col("licence").isNotNull())
+    named = F.regexp_extract(path, "[^/]*$", 0).rlike(LICENCE_FILE)
+    spoken = (own.where((named | (F.col("_is_text") & path.isNotNull())) & F.col("licence").isNotNull())
               .groupBy("_dir").agg(F.max_by("licence", F.struct("cosine", "licence")).alias("dir_licence"))
               .withColumnRenamed("_dir", "licence_dir"))
     # Ancestors are looked up once per directory, not once per file.
@@ -162,11 +164,12 @@ class NoticeMatcher:
     def vector(self, words: list[bytes]) -> dict[bytes, float]:
         return {w: (1 + math.log(n)) * self.weights.get(w, self.rare) for w, n in Counter(words).items()}
 
-    def best(self, text: bytes) -> tuple[str | None, float | None]:
+    def best(self, text: bytes) -> tuple[str | None, float | None, bool]:
+        """The licence, its cosine, and whether at least half of the text is a whole licence text."""
         if not self.telling.search(text):
-            return None, None
+            return None, None, False
         if stated := SPDX.search(text):
-            return re.sub(r"(-only|-or-later|\+)(?![\w.-])", "", stated[1].decode().rstrip("-")), 1.0
+            return re.sub(r"(-only|-or-later|\+)(?![\w.-])", "", stated[1].decode().rstrip("-")), 1.0, False
         words = words_of(text)
         telling = [k for k, word in enumerate(words) if self.telling.search(word)]
         found = []
@@ -182,11 +185,11 @@ class NoticeMatcher:
                     for name, model, size, _ in near:
                         cosine = sum(x * model.get(w, 0.0) for w, x in vector.items()) / (norm * size)
                         if cosine >= self.least:
-                            found.append((name == "proprietary", -rank, -cosine, name))
+                            found.append((name == "proprietary", -rank, -cosine, name, length))
         if not found:
-            return None, None
-        _, _, cosine, name = min(found)
-        return name, min(1.0, -cosine)
+            return None, None, False
+        _, rank, cosine, name, length = min(found)
+        return name, min(1.0, -cosine), rank == -2 and len(words) <= 2 * length
 
     def starts(self, n: int, telling: list[int], length: int) -> list[int]:
         """Where passages of ``length`` words with a telling word begin."""

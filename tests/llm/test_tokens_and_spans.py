@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tessera.llm import bpe, licences, neighbours, personal_data, token_files, url_rules
+from tessera.llm import bpe, jobs, licences, neighbours, personal_data, token_files, url_rules
 from tessera.session import fresh_path
 
 DOCS = "doc_id long, text string, source string"
@@ -215,6 +215,20 @@ def test_licences_are_own_or_inherited(spark):
                    4: (None, None, None), 5: (None, None, None), 6: (None, None, None)}
 
 
+def test_documents_inherit_from_a_licence_text_filed_beside_them(spark, tmp_path):
+    """A licence text speaks for its source and language whatever its id; a long text that quotes one does not."""
+    mit = dict(licences.licence_texts())["MIT"]
+    docs = [(1, f"Copyright (c) 2020 Jo Doe (made up for the test)\n\n{mit}", "en", "a"), (2, "some text", "en", "a"),
+            (3, "some text", "de", "a"), (4, mit + " and more words" * 200, "en", "b"), (5, "some text", "en", "b"),
+            (6, "Licensed under CC BY 4.0", "en", "a"), (7, None, "en", "a")]
+    spark.createDataFrame(docs, "doc_id long, text string, lang string, source string").write.parquet(
+        str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: (r.licence, r.basis, r.licence_dir) for r in jobs.document_licences(spark, str(tmp_path)).collect()}
+    none = (None, None, None)
+    assert got == {1: ("MIT", "own", None), 2: ("MIT", "inherited", "a/en"), 3: none, 4: ("MIT", "own", None), 5: none,
+                   6: ("CC-BY-4.0", "own", None), 7: ("MIT", "inherited", "a/en")}
+
+
 def test_licence_texts_headers_and_spdx_lines(spark):
     """Names of holders and programs are made up for the test."""
     texts = dict(licences.licence_texts())
